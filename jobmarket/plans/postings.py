@@ -16,6 +16,7 @@ from jobmarket.functions.pay import annual_pay, pay_point
 from jobmarket.functions.text import fold_text, us_state, words
 from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.relational import sort_desc, top_k, top_k_per_group
+from jobmarket.operators.trimming import sigma_trim
 from jobmarket.plans.layers import Layers
 from jobmarket.plans.silver import posting_keep_rule
 
@@ -62,6 +63,11 @@ def approx_median_pay_by_title(postings: DataFrame, min_postings: int = 20, accu
     return agg.where(F.col("postings") >= min_postings)
 
 
+def robust_pay_by_title(postings: DataFrame, min_values: int = 5, k: float = 3.0) -> DataFrame:
+    """Outlier-resistant mean yearly pay per normalized title by repeated three-sigma trimming."""
+    return sigma_trim(annual_pay_rows(postings), "title_key", "annual", k=k, min_values=min_values)
+
+
 def experience_level_summary(postings: DataFrame) -> DataFrame:
     """Postings, yearly-salaried postings and their mean yearly pay per experience level."""
     yearly = F.when((F.col("pay_period") == "YEARLY") & _point().isNotNull(), _point())
@@ -218,6 +224,10 @@ def run_approx_median_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_pay_by_title(_silver(spark, root))
 
 
+def run_robust_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
+    return robust_pay_by_title(_silver(spark, root))
+
+
 def run_experience_level_summary(spark: SparkSession, root: str) -> DataFrame:
     return experience_level_summary(_silver(spark, root))
 
