@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows, after projection) that is shipped to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.casts import decode_flag, epoch_ms_to_timestamp, to_boolean, to_double, to_integer
+from jobmarket.functions.cache import per_context
 from jobmarket.functions.text import is_blank
 from jobmarket.plans.layers import Layers
 from jobmarket.plans.silver import posting_keep_rule, typed_posting_columns
@@ -65,6 +66,7 @@ def value_cast_audit(raw_postings: DataFrame) -> DataFrame:
     )
 
 
+@per_context
 def reject_reason(strict: bool = True) -> Column:
     """The first cleaning rule a raw posting breaks, or NULL when it is kept."""
     c = F.col
@@ -115,6 +117,7 @@ def _nulls_low(c: Column) -> list[Column]:
     return [c.isNotNull(), c]
 
 
+@per_context
 def version_order(strict: bool = True) -> Column:
     """Total order of raw versions of one posting: greatest listed_time, then views,
     then applies (as numbers, NULL lowest), then the 27 raw fields as text."""

@@ -22,6 +22,7 @@ from jobmarket.functions.casts import (
     to_double,
     to_integer,
 )
+from jobmarket.functions.cache import per_context
 from jobmarket.functions.text import is_blank
 
 SILVER_POSTING_COLUMNS = [
@@ -32,6 +33,7 @@ SILVER_POSTING_COLUMNS = [
 ]
 
 
+@per_context
 def posting_keep_rule(strict: bool = True) -> Column:
     """The silver rule for raw postings, as one predicate on the raw text."""
     c = F.col
@@ -45,6 +47,7 @@ def posting_keep_rule(strict: bool = True) -> Column:
     )
 
 
+@per_context
 def typed_posting_columns(strict: bool = True) -> list[Column]:
     """Silver columns of a raw posting, typed; text columns are copied unchanged."""
     c = F.col
@@ -75,60 +78,72 @@ def silver_job_postings(bronze: DataFrame, strict: bool = True) -> DataFrame:
     return bronze.where(posting_keep_rule(strict)).select(*typed_posting_columns(strict))
 
 
-def silver_benefits(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    return bronze.where(F.col("type").isNotNull()).select(
+@per_context
+def _benefit_columns(strict: bool) -> list[Column]:
+    return [
         F.col("job_id"),
         to_boolean("inferred", strict).alias("inferred"),
         F.col("type").alias("benefit_type"),
-    )
+    ]
 
 
-def silver_employee_counts(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    return bronze.where(is_non_negative("employee_count") & is_non_negative("follower_count")).select(
+def silver_benefits(bronze: DataFrame, strict: bool = True) -> DataFrame:
+    return bronze.where(F.col("type").isNotNull()).select(*_benefit_columns(strict))
+
+
+@per_context
+def _snapshot_rule_and_columns(strict: bool) -> tuple[Column, list[Column]]:
+    rule = is_non_negative("employee_count") & is_non_negative("follower_count")
+    cols = [
         F.col("company_id"),
         to_integer("employee_count", strict).alias("employee_count"),
         to_integer("follower_count", strict).alias("follower_count"),
         epoch_ms_to_timestamp("time_recorded", strict).alias("time_recorded"),
-    )
+    ]
+    return rule, cols
+
+
+def silver_employee_counts(bronze: DataFrame, strict: bool = True) -> DataFrame:
+    rule, cols = _snapshot_rule_and_columns(strict)
+    return bronze.where(rule).select(*cols)
 
 
 def silver_job_skills(bronze: DataFrame) -> DataFrame:
     return bronze.select("job_id", "skill_abr")
 
 
-def silver_companies(bronze: DataFrame, strict: bool = True) -> DataFrame:
+@per_context
+def _company_columns(strict: bool) -> list[Column]:
     d = F.col("data")
-    return bronze.select(
+    return [
         json_field(d, "company_id", "integer", strict).alias("company_id"),
         json_field(d, "name").alias("company_name"),
         json_field(d, "description").alias("description"),
         json_field(d, "company_size", "integer", strict).alias("company_size"),
         *[json_field(d, k).alias(k) for k in ["state", "country", "city", "zip_code", "address", "url"]],
-    )
+    ]
 
 
-def silver_company_industries(bronze: DataFrame, strict: bool = True) -> DataFrame:
+def silver_companies(bronze: DataFrame, strict: bool = True) -> DataFrame:
+    return bronze.select(*_company_columns(strict))
+
+
+@per_context
+def _json_columns(fields: tuple[tuple[str, str], ...], strict: bool) -> list[Column]:
     d = F.col("data")
-    return bronze.select(
-        json_field(d, "company_id", "integer", strict).alias("company_id"),
-        json_field(d, "industry").alias("industry"),
-    )
+    return [json_field(d, key, kind, strict).alias(key) for key, kind in fields]
+
+
+def silver_company_industries(bronze: DataFrame, strict: bool = True) -> DataFrame:
+    return bronze.select(*_json_columns((("company_id", "integer"), ("industry", "string")), strict))
 
 
 def silver_company_specialities(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    d = F.col("data")
-    return bronze.select(
-        json_field(d, "company_id", "integer", strict).alias("company_id"),
-        json_field(d, "speciality").alias("speciality"),
-    )
+    return bronze.select(*_json_columns((("company_id", "integer"), ("speciality", "string")), strict))
 
 
 def silver_job_industries(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    d = F.col("data")
-    return bronze.select(
-        json_field(d, "job_id", "integer", strict).alias("job_id"),
-        json_field(d, "industry_id", "integer", strict).alias("industry_id"),
-    )
+    return bronze.select(*_json_columns((("job_id", "integer"), ("industry_id", "integer")), strict))
 
 
 SILVER_BUILDERS = {

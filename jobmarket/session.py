@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings that every job relies on: ANSI casts fail loudly on bad text,
 # adaptive execution re-plans joins and splits skewed partitions at run time,
-# and time arithmetic never depends on the machine's zone.
+# and time arithmetic never depends on the machine's zone.  Broadcasts chosen
+# from file-size estimates are off; a join side is broadcast either after an
+# explicit row-count check or by adaptive execution from its measured size.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
