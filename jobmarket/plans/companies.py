@@ -68,8 +68,9 @@ def _snapshots(employee_counts: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def company_growth(employee_counts: DataFrame, strict: bool = True) -> DataFrame:
-    """Change in employees and followers between each company's first and last snapshot."""
-    s = _snapshots(employee_counts, strict)
+    """Change in employees and followers between each company's first and last snapshot
+    (snapshots without a time have no place in the sequence and are left out)."""
+    s = _snapshots(employee_counts, strict).where(F.col("time_recorded").isNotNull())
     first_key = F.struct(
         F.col("time_recorded"), (-F.col("employee_count")).alias("e"), (-F.col("follower_count")).alias("f")
     )

@@ -260,3 +260,384 @@ REFERENCE_SQL = {
     "distinct_company_names": DISTINCT_COMPANY_NAMES,
     "dashboard_report": DASHBOARD_REPORT,
 }
+
+
+# Analyses of cleaned postings, skills, companies and data quality.
+
+# White space as Java's Unicode-aware \s sees it (space, tab, newlines, no-break spaces, ...).
+_WS = r"[\s\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _fold(x: str) -> str:
+    return f"trim(regexp_replace(lower(nfc_normalize({x})), '{_WS}', ' ', 'g'), ' ')"
+
+
+def _words(x: str) -> str:
+    return f"list_transform(list_filter(regexp_split_to_array({x}, '[^\\p{{L}}\\p{{N}}]+'), lambda w: w <> ''), lambda w: lower(w))"
+
+
+_POINT = "coalesce(med_salary, CASE WHEN min_salary IS NOT NULL AND max_salary IS NOT NULL THEN (min_salary + max_salary) / 2 END)"
+_ANNUAL = (
+    f"CASE WHEN {_POINT} > 0 THEN {_POINT} * CASE pay_period WHEN 'YEARLY' THEN 1 WHEN 'MONTHLY' THEN 12 "
+    "WHEN 'BIWEEKLY' THEN 26 WHEN 'WEEKLY' THEN 52 WHEN 'HOURLY' THEN 2080 END END"
+)
+_ANNUAL_ROWS = ("annual_rows", f"""
+SELECT {_fold('title')} AS title_key, {_ANNUAL} AS annual
+FROM silver_job_postings WHERE currency = 'USD' AND {_ANNUAL} IS NOT NULL
+""")
+_SJS = ("silver_job_skills", SILVER_JOB_SKILLS)
+_SB = ("silver_benefits", SILVER_BENEFITS)
+_SEC = ("silver_employee_counts", SILVER_EMPLOYEE_COUNTS)
+_SCS = ("silver_company_specialities", SILVER_COMPANY_SPECIALITIES)
+_KEEP = """job_id IS NOT NULL AND title IS NOT NULL AND company_name IS NOT NULL AND trim(title, ' ') <> ''
+  AND (min_salary IS NULL OR CAST(min_salary AS DOUBLE) > 0) AND (max_salary IS NULL OR CAST(max_salary AS DOUBLE) > 0)"""
+
+ANNUALIZED_SALARY_BY_TITLE = _with(_SP, _ANNUAL_ROWS, body="""
+SELECT title_key, count(*) AS postings, avg(annual) AS mean_annual, min(annual) AS min_annual, max(annual) AS max_annual
+FROM annual_rows GROUP BY title_key
+""")
+
+EXPERIENCE_LEVEL_SUMMARY = _with(_SP, body=f"""
+SELECT formatted_experience_level, count(*) AS postings,
+       count(CASE WHEN pay_period = 'YEARLY' THEN {_POINT} END) AS yearly_salaried,
+       avg(CASE WHEN pay_period = 'YEARLY' THEN {_POINT} END) AS mean_yearly_pay
+FROM silver_job_postings GROUP BY formatted_experience_level
+ORDER BY postings DESC, formatted_experience_level ASC NULLS LAST
+""")
+
+REMOTE_SHARE_BY_WORK_TYPE = _with(_SP, body="""
+SELECT formatted_work_type, count(*) AS postings,
+       count(CASE WHEN remote_allowed THEN 1 END) AS remote_yes,
+       count(CASE WHEN NOT remote_allowed THEN 1 END) AS remote_no,
+       count(CASE WHEN remote_allowed IS NULL THEN 1 END) AS remote_unknown,
+       count(CASE WHEN remote_allowed THEN 1 END) / count(*) AS remote_share
+FROM silver_job_postings GROUP BY formatted_work_type
+""")
+
+POSTINGS_BY_STATE = _with(_SP, body="""
+SELECT nullif(regexp_extract(location, '^(?s:.*, )?([A-Z]{2})$', 1), '') AS state, count(*) AS postings
+FROM silver_job_postings GROUP BY 1 ORDER BY postings DESC, state ASC NULLS LAST
+""")
+
+MONTHLY_POSTINGS_BY_WORK_TYPE = _with(_SP, body="""
+SELECT CAST(date_trunc('month', original_listed_time) AS DATE) AS month, formatted_work_type, count(*) AS postings
+FROM silver_job_postings GROUP BY 1, 2
+""")
+
+ENGAGEMENT_BY_WORK_TYPE = _with(_SP, body="""
+SELECT formatted_work_type, sponsored, count(*) AS postings,
+       coalesce(sum(views), 0) AS total_views, coalesce(sum(applies), 0) AS total_applies,
+       CASE WHEN sum(CASE WHEN applies IS NOT NULL THEN views END) <> 0
+            THEN sum(CASE WHEN views IS NOT NULL THEN applies END) / sum(CASE WHEN applies IS NOT NULL THEN views END)
+       END AS apply_rate
+FROM silver_job_postings GROUP BY formatted_work_type, sponsored
+""")
+
+NORMALIZED_TITLE_COUNTS = _with(_SP, body=f"""
+SELECT {_fold('title')} AS title_key, count(*) AS postings, count(DISTINCT title) AS spellings
+FROM silver_job_postings GROUP BY 1
+""")
+
+DESCRIPTION_LENGTH_BY_WORK_TYPE = _with(_SP, body="""
+SELECT formatted_work_type, count(*) AS postings, count(*) - count(description) AS null_descriptions,
+       avg(length(description)) AS mean_chars, max(length(description)) AS max_chars
+FROM silver_job_postings GROUP BY formatted_work_type
+""")
+
+TIME_TO_CLOSE_BY_WORK_TYPE = f"""
+SELECT formatted_work_type, count(*) AS closed_postings,
+       avg((CAST(closed_time AS DOUBLE) - CAST(listed_time AS DOUBLE)) / 86400000) AS mean_days_open,
+       max((CAST(closed_time AS DOUBLE) - CAST(listed_time AS DOUBLE)) / 86400000) AS max_days_open
+FROM job_postings
+WHERE {_KEEP} AND closed_time IS NOT NULL AND listed_time IS NOT NULL
+GROUP BY formatted_work_type
+"""
+
+DESCRIPTION_KEYWORD_SEARCH = _with(_SP, body=f"""
+SELECT job_id, title, hits FROM (
+  SELECT job_id, title, len(list_filter({_words('description')}, lambda w: w = 'hybrid')) AS hits
+  FROM silver_job_postings WHERE description IS NOT NULL
+) WHERE hits > 0
+""")
+
+TOP_HIRING_COMPANIES = _with(_SP, _SC, body=f"""
+SELECT f.company_id, coalesce(f.name, 'Unknown') AS company_name,
+       {_SIZE_LABEL.replace('company_size', 'f.size')} AS company_size_label, p.postings
+FROM (SELECT {_int('company_name')} AS company_id, count(*) AS postings FROM silver_job_postings GROUP BY 1) p
+JOIN (SELECT company_id, min(company_name) AS name, max(company_size) AS size FROM silver_companies
+      WHERE company_id IS NOT NULL GROUP BY company_id) f ON p.company_id = f.company_id
+ORDER BY p.postings DESC, f.company_id ASC LIMIT 20
+""")
+
+TOP_TITLES_PER_INDUSTRY = _with(*_BRIDGE_FACT, body="""
+SELECT industry_id, rank, job_title, nb_offres FROM (
+  SELECT industry_id, job_title, nb_offres,
+         row_number() OVER (PARTITION BY industry_id ORDER BY nb_offres DESC, job_title ASC) AS rank
+  FROM (SELECT industry_id, job_title, count(*) AS nb_offres FROM fact_job_industries
+        WHERE job_title IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10
+""")
+
+TOP_SALARIES_PER_INDUSTRY = _with(*_BRIDGE_FACT, body="""
+SELECT industry_id, rank, job_title, avg_salary, postings FROM (
+  SELECT industry_id, job_title, avg_salary, postings,
+         row_number() OVER (PARTITION BY industry_id ORDER BY avg_salary DESC, job_title ASC NULLS LAST) AS rank
+  FROM (SELECT industry_id, job_title, avg(med_salary) AS avg_salary, count(*) AS postings
+        FROM fact_job_industries WHERE med_salary IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 10
+""")
+
+TOP_SKILLS = _with(_SJS, body="""
+SELECT skill_abr, count(*) AS skill_rows, count(DISTINCT job_id) AS jobs FROM silver_job_skills
+GROUP BY skill_abr ORDER BY skill_rows DESC, skill_abr ASC NULLS LAST
+""")
+
+SKILLS_BY_INDUSTRY = _with(_SJS, _SJI, body=f"""
+SELECT i.industry_id, s.skill_abr, count(DISTINCT i.job_id) AS jobs
+FROM silver_job_skills s JOIN silver_job_industries i ON {_int('s.job_id')} = i.job_id
+GROUP BY i.industry_id, s.skill_abr
+""")
+
+_JOB_SKILL_SETS = ("job_skill_sets", """
+SELECT DISTINCT job_id, skill_abr FROM silver_job_skills WHERE job_id IS NOT NULL AND skill_abr IS NOT NULL
+""")
+
+SKILL_PAIRS = _with(_SJS, _JOB_SKILL_SETS, body="""
+SELECT a.skill_abr AS skill_a, b.skill_abr AS skill_b, count(*) AS jobs,
+       any_value(na.n) AS jobs_a, any_value(nb.n) AS jobs_b
+FROM job_skill_sets a JOIN job_skill_sets b ON a.job_id = b.job_id AND a.skill_abr < b.skill_abr
+JOIN (SELECT skill_abr, count(*) AS n FROM job_skill_sets GROUP BY 1) na ON na.skill_abr = a.skill_abr
+JOIN (SELECT skill_abr, count(*) AS n FROM job_skill_sets GROUP BY 1) nb ON nb.skill_abr = b.skill_abr
+GROUP BY a.skill_abr, b.skill_abr
+""")
+
+SALARY_BY_SKILL = _with(_SP, _SJS, body=f"""
+SELECT s.skill_abr, count(*) AS postings, avg(p.point) AS mean_yearly_pay
+FROM (SELECT {_int('job_id')} AS job_key, {_POINT} AS point FROM silver_job_postings
+      WHERE pay_period = 'YEARLY' AND {_POINT} IS NOT NULL) p
+JOIN (SELECT DISTINCT {_int('job_id')} AS job_key, skill_abr FROM silver_job_skills
+      WHERE job_id IS NOT NULL AND skill_abr IS NOT NULL) s ON p.job_key = s.job_key
+GROUP BY s.skill_abr
+""")
+
+BENEFITS_BY_TYPE = _with(_SB, body="""
+SELECT benefit_type, count(*) AS benefit_rows, count(DISTINCT job_id) AS jobs,
+       CASE WHEN count(inferred) > 0 THEN count(CASE WHEN inferred THEN 1 END) / count(inferred) END AS inferred_share
+FROM silver_benefits GROUP BY benefit_type
+""")
+
+BENEFIT_COVERAGE_BY_COMPANY_SIZE = _with(*_POSTING_FACT, _SB, body="""
+SELECT company_size_label, count(*) AS jobs, count(b.job_id) AS with_benefits, count(b.job_id) / count(*) AS share
+FROM (SELECT DISTINCT company_size_label, job_id FROM fact_job_postings WHERE job_id IS NOT NULL) j
+LEFT JOIN (SELECT DISTINCT job_id FROM silver_benefits) b USING (job_id)
+GROUP BY company_size_label
+""")
+
+COMPANY_SIZE_AT_LISTING = _with(_SP, _SEC, body=f"""
+SELECT e.job_id, e.company_id, e.original_listed_time, s.employee_count, s.time_recorded AS snapshot_time
+FROM (SELECT DISTINCT job_id, {_int('company_name')} AS company_id, original_listed_time FROM silver_job_postings
+      WHERE job_id IS NOT NULL AND original_listed_time IS NOT NULL) e
+LEFT JOIN (SELECT {_int('company_id')} AS company_id, employee_count, time_recorded FROM silver_employee_counts) s
+  ON s.company_id = e.company_id AND s.time_recorded <= e.original_listed_time
+QUALIFY row_number() OVER (PARTITION BY e.job_id, e.company_id, e.original_listed_time
+                           ORDER BY s.time_recorded DESC NULLS LAST, s.employee_count DESC NULLS LAST) = 1
+""")
+
+_SNAPS = ("snaps", f"""
+SELECT {_int('company_id')} AS company_id, employee_count, follower_count, time_recorded
+FROM silver_employee_counts WHERE {_int('company_id')} IS NOT NULL
+""")
+
+COMPANY_GROWTH = _with(_SEC, _SNAPS, body="""
+SELECT company_id, f.time_recorded AS first_time, l.time_recorded AS last_time,
+       f.employee_count AS employees_first, l.employee_count AS employees_last,
+       f.follower_count AS followers_first, l.follower_count AS followers_last,
+       CASE WHEN f.employee_count <> 0 THEN l.employee_count / f.employee_count - 1 END AS employee_growth
+FROM (SELECT * FROM snaps WHERE time_recorded IS NOT NULL QUALIFY row_number() OVER (PARTITION BY company_id
+        ORDER BY time_recorded ASC, employee_count DESC, follower_count DESC) = 1) f
+JOIN (SELECT * FROM snaps WHERE time_recorded IS NOT NULL QUALIFY row_number() OVER (PARTITION BY company_id
+        ORDER BY time_recorded DESC, employee_count DESC, follower_count DESC) = 1) l USING (company_id)
+WHERE company_id IN (SELECT company_id FROM snaps GROUP BY 1 HAVING count(DISTINCT time_recorded) >= 2)
+""")
+
+EMPLOYEE_COUNTS_LATEST = _with(_SEC, _SNAPS, body="""
+SELECT company_id, employee_count, follower_count, time_recorded, snapshots FROM (
+  SELECT *, count(*) OVER (PARTITION BY company_id) AS snapshots,
+         row_number() OVER (PARTITION BY company_id
+                            ORDER BY time_recorded DESC, employee_count DESC, follower_count DESC) AS r
+  FROM snaps) WHERE r = 1
+""")
+
+SPECIALITY_COUNTS = _with(_SCS, body=f"""
+SELECT {_fold('speciality')} AS speciality_key, count(DISTINCT company_id) AS companies,
+       count(DISTINCT speciality) AS spellings
+FROM silver_company_specialities WHERE speciality IS NOT NULL GROUP BY 1
+ORDER BY companies DESC, speciality_key ASC
+""")
+
+SECTOR_SALARY = _with(*_POSTING_FACT, _SCI, body=f"""
+SELECT ci.industry, count(*) AS postings, avg({_POINT.replace('med_salary', 'f.med_salary').replace('min_salary', 'f.min_salary').replace('max_salary', 'f.max_salary')}) AS mean_yearly_pay
+FROM fact_job_postings f JOIN silver_company_industries ci ON f.company_id = ci.company_id
+WHERE ci.industry IS NOT NULL AND f.pay_period = 'YEARLY'
+  AND {_POINT.replace('med_salary', 'f.med_salary').replace('min_salary', 'f.min_salary').replace('max_salary', 'f.max_salary')} IS NOT NULL
+GROUP BY ci.industry
+""")
+
+DUPLICATE_COMPANIES = _with(_SC, body="""
+SELECT company_id, count(*) AS copies, count(DISTINCT company_size) AS distinct_sizes,
+       count(DISTINCT (company_id, company_name, description, company_size, state, country, city, zip_code,
+                       address, url)) > 1 AS conflicting
+FROM silver_companies WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) >= 2
+""")
+
+UNMATCHED_POSTINGS = _with(_SP, _SC, body=f"""
+SELECT {_int('company_name')} AS company_id, count(*) AS postings FROM silver_job_postings
+WHERE {_int('company_name')} NOT IN (SELECT company_id FROM silver_companies WHERE company_id IS NOT NULL)
+GROUP BY 1
+""")
+
+APPROX_DISTINCT_COMPANIES_BY_SECTOR_EXACT = _with(_SCI, body="""
+SELECT industry, count(DISTINCT company_id) AS companies FROM silver_company_industries
+WHERE industry IS NOT NULL AND company_id IS NOT NULL GROUP BY industry
+""")
+
+LAYER_RECONCILIATION = _with(
+    _SP, _SB, _SEC, _SJS, _SC, _SCI, _SCS, _SJI,
+    body="\nUNION ALL\n".join(
+        f"SELECT '{n}' AS relation, (SELECT count(*) FROM {n}) AS raw_rows, (SELECT count(*) FROM silver_{n}) AS silver_rows,"
+        f" (SELECT count(*) FROM {n}) - (SELECT count(*) FROM silver_{n}) AS dropped_rows"
+        for n in ["job_postings", "benefits", "employee_counts", "job_skills", "companies", "company_industries",
+                  "company_specialities", "job_industries"]
+    ),
+)
+
+
+def _audit(col: str, converted: str) -> str:
+    return (
+        f"SELECT '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_values, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({converted}) IS NOT NULL) AS converted, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({converted}) IS NULL) AS unconverted FROM job_postings"
+    )
+
+
+def _try_int(x: str) -> str:
+    return f"CAST(round(TRY_CAST({x} AS DOUBLE)) AS BIGINT)"
+
+
+VALUE_CAST_AUDIT = "\nUNION ALL\n".join([
+    _audit("max_salary", "TRY_CAST(max_salary AS DOUBLE)"),
+    _audit("med_salary", "TRY_CAST(med_salary AS DOUBLE)"),
+    _audit("min_salary", "TRY_CAST(min_salary AS DOUBLE)"),
+    _audit("applies", _try_int("applies")),
+    _audit("views", _try_int("views")),
+    _audit("original_listed_time", _try_int("original_listed_time")),
+    _audit("remote_allowed", "CASE WHEN remote_allowed = '1' THEN true WHEN remote_allowed = '0' THEN false END"),
+    _audit("sponsored", _bool("sponsored")),
+])
+
+POSTING_REJECTS = """
+SELECT job_id, company_name, title, min_salary, max_salary, reason FROM (
+  SELECT *, CASE WHEN job_id IS NULL THEN 'missing_job_id' WHEN title IS NULL THEN 'missing_title'
+                 WHEN company_name IS NULL THEN 'missing_company' WHEN trim(title, ' ') = '' THEN 'blank_title'
+                 WHEN CAST(min_salary AS DOUBLE) <= 0 THEN 'min_salary_not_positive'
+                 WHEN CAST(max_salary AS DOUBLE) <= 0 THEN 'max_salary_not_positive' END AS reason
+  FROM job_postings) WHERE reason IS NOT NULL
+"""
+
+ORPHAN_JOB_REFERENCES = _with(
+    _SJI,
+    ("known", f"SELECT DISTINCT {_int('job_id')} AS job_key FROM job_postings WHERE job_id IS NOT NULL"),
+    body="\nUNION ALL\n".join(
+        f"SELECT '{name}' AS source, count(*) AS orphan_rows, count(DISTINCT job_key) AS orphan_jobs "
+        f"FROM (SELECT {key} AS job_key FROM {rel}) r WHERE job_key IS NULL OR job_key NOT IN (SELECT job_key FROM known)"
+        for name, key, rel in [
+            ("benefits", _int("job_id"), "benefits"),
+            ("job_skills", _int("job_id"), "job_skills"),
+            ("job_industries", "job_id", "silver_job_industries"),
+        ]
+    ),
+)
+
+_RAW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "job_id", "company_name", "title", "description", "max_salary", "med_salary", "min_salary", "pay_period",
+    "formatted_work_type", "location", "applies", "original_listed_time", "remote_allowed", "views",
+    "job_posting_url", "application_url", "application_type", "expiry", "closed_time", "formatted_experience_level",
+    "skills_desc", "listed_time", "posting_domain", "sponsored", "work_type", "currency", "compensation_type",
+])
+
+DEDUPE_POSTINGS = f"""
+SELECT job_id, company_name, title, description,
+       CAST(max_salary AS DOUBLE) AS max_salary, CAST(med_salary AS DOUBLE) AS med_salary,
+       CAST(min_salary AS DOUBLE) AS min_salary, pay_period, formatted_work_type, location,
+       {_int('applies')} AS applies, epoch_ms({_int('original_listed_time')}) AS original_listed_time,
+       CASE WHEN remote_allowed = '1' THEN true WHEN remote_allowed = '0' THEN false END AS remote_allowed,
+       {_int('views')} AS views, formatted_experience_level, {_bool('sponsored')} AS sponsored,
+       work_type, currency, compensation_type, epoch_ms({_int('listed_time')}) AS listed_time, copies
+FROM (
+  SELECT *, count(*) OVER (PARTITION BY job_id) AS copies,
+         row_number() OVER (PARTITION BY job_id ORDER BY CAST(listed_time AS DOUBLE) DESC NULLS LAST,
+                            CAST(views AS DOUBLE) DESC NULLS LAST, CAST(applies AS DOUBLE) DESC NULLS LAST,
+                            {_RAW_ORDER}) AS r
+  FROM job_postings WHERE {_KEEP}
+) WHERE r = 1
+"""
+
+REPOST_GROUPS = _with(_SP, body=f"""
+SELECT min({_int('job_id')}) AS first_job_id, {_int('company_name')} AS company_id, title,
+       count(DISTINCT job_id) AS jobs, min(original_listed_time) AS first_listed, max(original_listed_time) AS last_listed
+FROM silver_job_postings WHERE description IS NOT NULL
+GROUP BY {_int('company_name')}, title, description HAVING count(DISTINCT job_id) >= 2
+""")
+
+REFRESH_SILVER = _with(
+    _SP, _SB, _SEC, _SJS, _SC, _SCI, _SCS, _SJI,
+    body="\nUNION ALL\n".join(
+        f"SELECT '{n}' AS relation, count(*) AS row_count FROM silver_{n}"
+        for n in ["job_postings", "benefits", "employee_counts", "job_skills", "companies", "company_industries",
+                  "company_specialities", "job_industries"]
+    ),
+)
+
+BUILD_GOLD = _with(*_BRIDGE_FACT, _DJ, body="""
+SELECT 'dim_companies' AS relation, 'view' AS kind, count(*) AS row_count FROM dim_companies
+UNION ALL SELECT 'dim_jobs', 'view', count(*) FROM dim_jobs
+UNION ALL SELECT 'fact_job_postings', 'table', count(*) FROM fact_job_postings
+UNION ALL SELECT 'fact_job_industries', 'table', count(*) FROM fact_job_industries
+""")
+
+REFERENCE_SQL.update({
+    "annualized_salary_by_title": ANNUALIZED_SALARY_BY_TITLE,
+    "experience_level_summary": EXPERIENCE_LEVEL_SUMMARY,
+    "remote_share_by_work_type": REMOTE_SHARE_BY_WORK_TYPE,
+    "postings_by_state": POSTINGS_BY_STATE,
+    "monthly_postings_by_work_type": MONTHLY_POSTINGS_BY_WORK_TYPE,
+    "engagement_by_work_type": ENGAGEMENT_BY_WORK_TYPE,
+    "normalized_title_counts": NORMALIZED_TITLE_COUNTS,
+    "description_length_by_work_type": DESCRIPTION_LENGTH_BY_WORK_TYPE,
+    "time_to_close_by_work_type": TIME_TO_CLOSE_BY_WORK_TYPE,
+    "description_keyword_search": DESCRIPTION_KEYWORD_SEARCH,
+    "top_hiring_companies": TOP_HIRING_COMPANIES,
+    "top_titles_per_industry": TOP_TITLES_PER_INDUSTRY,
+    "top_salaries_per_industry": TOP_SALARIES_PER_INDUSTRY,
+    "top_skills": TOP_SKILLS,
+    "skills_by_industry": SKILLS_BY_INDUSTRY,
+    "skill_pairs": SKILL_PAIRS,
+    "salary_by_skill": SALARY_BY_SKILL,
+    "benefits_by_type": BENEFITS_BY_TYPE,
+    "benefit_coverage_by_company_size": BENEFIT_COVERAGE_BY_COMPANY_SIZE,
+    "company_size_at_listing": COMPANY_SIZE_AT_LISTING,
+    "company_growth": COMPANY_GROWTH,
+    "employee_counts_latest": EMPLOYEE_COUNTS_LATEST,
+    "speciality_counts": SPECIALITY_COUNTS,
+    "sector_salary": SECTOR_SALARY,
+    "duplicate_companies": DUPLICATE_COMPANIES,
+    "unmatched_postings": UNMATCHED_POSTINGS,
+    "layer_reconciliation": LAYER_RECONCILIATION,
+    "value_cast_audit": VALUE_CAST_AUDIT,
+    "posting_rejects": POSTING_REJECTS,
+    "orphan_job_references": ORPHAN_JOB_REFERENCES,
+    "dedupe_postings": DEDUPE_POSTINGS,
+    "repost_groups": REPOST_GROUPS,
+    "refresh_silver": REFRESH_SILVER,
+    "build_gold": BUILD_GOLD,
+})
