@@ -9,6 +9,7 @@ A ``bronze`` callable can replace the default source, e.g. stored tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,25 +30,30 @@ class Layers:
         self.root = root
         self.strict = strict
         self._bronze = bronze or (lambda name: bronze_from_table(spark, root, name))
+        self._silver: dict[str, DataFrame] = {}
 
     def bronze(self, name: str) -> DataFrame:
         return self._bronze(name)
 
     def silver(self, name: str) -> DataFrame:
-        return SILVER_BUILDERS[name](self.bronze(name), strict=self.strict)
+        # One DataFrame per relation and instance: a query that uses a relation
+        # twice gets identical plans, which Spark runs once and reuses.
+        if name not in self._silver:
+            self._silver[name] = SILVER_BUILDERS[name](self.bronze(name), strict=self.strict)
+        return self._silver[name]
 
-    @property
+    @cached_property
     def dim_companies(self) -> DataFrame:
         return gold.dim_companies(self.silver("companies"))
 
-    @property
+    @cached_property
     def dim_jobs(self) -> DataFrame:
         return gold.dim_jobs(self.silver("job_postings"))
 
-    @property
+    @cached_property
     def fact_job_postings(self) -> DataFrame:
         return gold.fact_job_postings(self.silver("job_postings"), self.dim_companies, self.strict)
 
-    @property
+    @cached_property
     def fact_job_industries(self) -> DataFrame:
         return gold.fact_job_industries(self.silver("job_industries"), self.fact_job_postings, self.strict)

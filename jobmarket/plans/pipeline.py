@@ -16,10 +16,13 @@ from jobmarket.functions.labels import COMPANY_SIZE_LABELS, SIZE_UNKNOWN
 from jobmarket.plans import gold
 from jobmarket.plans.layers import Layers
 from jobmarket.schemas import SOURCES, bronze_schema
+from concurrent.futures import ThreadPoolExecutor
+
 from jobmarket.sources.sinks import (
+    await_load,
     create_external_table,
-    load_files_once,
     publish_view,
+    start_file_load,
     write_if_absent,
     write_replace,
 )
@@ -61,11 +64,23 @@ def _ddl(name: str) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in bronze_schema(name).fields)
 
 
-def load_bronze(spark: SparkSession, landing: str, wh: Warehouse, names: list[str] | None = None, **stream_opts) -> None:
-    """Declare each bronze table if absent and append the landing files not loaded yet."""
+def load_bronze(
+    spark: SparkSession, landing: str, wh: Warehouse, names: list[str] | None = None,
+    max_files_per_batch: int | None = None, stop_after_batches: int | None = None,
+) -> None:
+    """Declare each bronze table if absent and append the landing files not loaded yet.
+
+    The sources load concurrently, one file stream each, so the cluster
+    reads all of them at once rather than one after another.
+    """
     wh.create_namespaces()
-    for name in names or SOURCES:
-        load_files_once(spark, landing, name, wh.bronze_path(name), wh.checkpoint(name), **stream_opts)
+    names = names or SOURCES
+    queries = [
+        start_file_load(spark, landing, n, wh.bronze_path(n), wh.checkpoint(n), max_files_per_batch) for n in names
+    ]
+    for q in queries:
+        await_load(q, stop_after_batches)
+    for name in names:
         create_external_table(spark, wh.table("bronze", name), wh.bronze_path(name), _ddl(name))
         spark.catalog.refreshTable(wh.table("bronze", name))
 
@@ -74,13 +89,19 @@ def build_silver(spark: SparkSession, wh: Warehouse, refresh: bool = False, laye
     """Clean bronze into silver.  Postings, benefits and employee counts are always
     replaced; the other five only when absent unless ``refresh`` replaces all eight."""
     layers = layers or wh.layers()
-    for name in SOURCES:
+
+    def write(name: str) -> None:
         df = layers.silver(name)
         if refresh or name in SILVER_REPLACED:
             write_replace(df, wh.table("silver", name))
         else:
             write_if_absent(df, wh.table("silver", name))
 
+    # The eight writes are independent Spark jobs; submitting them together
+    # lets the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        list(pool.map(write, SOURCES))
+
 
 def dimension_view_sql(wh: Warehouse) -> dict[str, str]:
     """SELECT statements of the two dimension views over the silver tables."""

@@ -33,25 +33,11 @@ def create_external_table(spark: SparkSession, table: str, path: str, schema_ddl
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet LOCATION '{path}'")
 
 
-def load_files_once(
-    spark: SparkSession,
-    landing: str,
-    name: str,
-    table_path: str,
-    checkpoint: str,
+def start_file_load(
+    spark: SparkSession, landing: str, name: str, table_path: str, checkpoint: str,
     max_files_per_batch: int | None = None,
-    stop_after_batches: int | None = None,
-) -> None:
-    """Append every landing file of source ``name`` not loaded before into the Parquet folder
-    ``table_path``, exactly once.
-
-    A file stream with an ``availableNow`` trigger picks up the files that
-    arrived since the last run; its checkpoint is the durable record of
-    loaded files, and the Parquet file sink commits each batch atomically
-    through its own log, so a run stopped part-way resumes without loss or
-    repeats.  A file changed in place after loading is not read again.
-    ``stop_after_batches`` stops the run early (used to exercise restarts).
-    """
+):
+    """Start the exactly-once load of source ``name`` (see ``load_files_once``); returns the query."""
     reader = spark.readStream.option("pathGlobFilter", source_glob(name))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))
@@ -60,13 +46,17 @@ def load_files_once(
     else:
         raw = reader.options(**JSON_OPTIONS).schema("data variant").json(landing)
         stream = explode_json_array(raw)
-    query = (
+    return (
         stream.writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def await_load(query, stop_after_batches: int | None = None) -> None:
+    """Wait for a load to finish, or stop it once ``stop_after_batches`` batches committed."""
     if stop_after_batches is None:
         query.awaitTermination()
         return
@@ -79,6 +69,29 @@ def load_files_once(
     query.awaitTermination()
 
 
+def load_files_once(
+    spark: SparkSession,
+    landing: str,
+    name: str,
+    table_path: str,
+    checkpoint: str,
+    max_files_per_batch: int | None = None,
+    stop_after_batches: int | None = None,
+) -> None:
+    """Append every landing file of source ``name`` not loaded before into the Parquet folder
+    ``table_path``, exactly once.
+
+    A file stream with an ``availableNow`` trigger picks up the files that
+    arrived since the last run; its checkpoint is the durable record of
+    loaded files, and the Parquet file sink commits each batch atomically
+    through its own log, so a run stopped part-way resumes without loss or
+    repeats.  A file changed in place after loading is not read again.
+    ``stop_after_batches`` stops the run early (used to exercise restarts).
+    """
+    query = start_file_load(spark, landing, name, table_path, checkpoint, max_files_per_batch)
+    await_load(query, stop_after_batches)
+
+
 def read_loaded(spark: SparkSession, name: str, table_path: str) -> DataFrame:
     """Rows committed to a bronze folder by ``load_files_once``."""
     return spark.read.schema(bronze_schema(name)).parquet(table_path)
