@@ -98,3 +98,23 @@ def top_k_per_group(
         df = pre.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_bucket")
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= k)
+
+
+def positive_or_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Rows where each listed text column is missing or, read as a number, above zero."""
+    from jobmarket.functions.casts import is_positive_or_null
+
+    out = df
+    for c in cols:
+        out = out.where(is_positive_or_null(c))
+    return out
+
+
+def non_negative(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Rows where each listed text column, read as a number, is at least zero (NULL is dropped)."""
+    from jobmarket.functions.casts import is_non_negative
+
+    out = df
+    for c in cols:
+        out = out.where(is_non_negative(c))
+    return out

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import expand_matched
 from jobmarket.operators.relational import (
     count_by,
     count_nulls,
@@ -60,8 +60,7 @@ def postings_by_sector(fact_postings: DataFrame, company_industries: DataFrame)
     per_company = fact_postings.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    sectors = company_industries.where(F.col("industry").isNotNull() & F.col("company_id").isNotNull())
-    pairs = sectors.join(broadcast_if_small(per_company), "company_id")
+    pairs = expand_matched(per_company, company_industries, "company_id", "industry")
     counted = pairs.groupBy(F.col("industry").alias("secteur_activite")).agg(F.sum("n").cast("long").alias("nb_offres"))
     return sort_desc(counted, "nb_offres", ["secteur_activite"])
 

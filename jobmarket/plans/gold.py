@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.casts import to_integer
 from jobmarket.functions.labels import company_size_label, default_if_null
-from jobmarket.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+from jobmarket.operators.joins import BROADCAST_MAX_ROWS, bridge_left, enrich_left
 
 FACT_POSTING_COLUMNS = [
     "job_id", "company_name", "job_title", "formatted_work_type", "formatted_experience_level",
@@ -62,11 +61,9 @@ def fact_job_postings(
     One row per posting and matching company row (a company listed twice
     gives two rows), or one row with NULL company columns when none matches.
     """
-    dim = companies_dim.select(
-        F.col("company_id").alias("_cid"), "company_id", "company_size_label", "country", "city"
-    )
-    facts = postings.where(F.col("title").isNotNull()).withColumn("_ckey", to_integer("company_name", strict))
-    joined = facts.join(broadcast_if_small(dim, max_broadcast_rows), F.col("_ckey") == F.col("_cid"), "left")
+    dim = companies_dim.select("company_id", "company_size_label", "country", "city")
+    facts = postings.where(F.col("title").isNotNull())
+    joined = enrich_left(facts, dim, "company_name", "company_id", strict, max_broadcast_rows)
     return joined.select(
         "job_id",
         "company_name",
@@ -97,14 +94,9 @@ def fact_job_industries(links: DataFrame, posting_fact: DataFrame, strict: bool
     id; an orphan link appears once with NULL posting columns.
     """
     facts = posting_fact.select(
-        to_integer("job_id", strict).alias("_jkey"),
-        "job_title",
-        "min_salary",
-        "med_salary",
-        "max_salary",
-        "company_size_label",
+        "job_id", "job_title", "min_salary", "med_salary", "max_salary", "company_size_label"
     )
-    joined = links.join(facts, F.col("job_id") == F.col("_jkey"), "left")
+    joined = bridge_left(links, facts, "job_id", "job_id", strict)
     return joined.select(
         "job_id", "industry_id", "job_title", "min_salary", "med_salary", "max_salary", "company_size_label"
     )
