@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from jobmarket.schemas import CSV_COLUMNS, JSON_TABLES, text_schema
 
+# A quoted empty field ("") is an empty string and only an unquoted empty field
+# is NULL; Spark's default null marker ("") would make both NULL, so the marker
+# is a text that cannot occur in an export.
+CSV_NULL_MARKER = "\u0000null\u0000"
+
 CSV_OPTIONS = {
+    "nullValue": CSV_NULL_MARKER,
     "header": "true",
     "quote": '"',
     "escape": '"',
