@@ -1,0 +1,43 @@
+"""Bronze layer: each source exactly as exported, read from a landing area.
+
+CSV sources come back as all-text columns in file order; JSON sources as one
+``data`` variant per element of each file's outer array.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobmarket.sources.files import read_source
+
+
+def bronze_job_postings(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "job_postings")
+
+
+def bronze_benefits(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "benefits")
+
+
+def bronze_employee_counts(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "employee_counts")
+
+
+def bronze_job_skills(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "job_skills")
+
+
+def bronze_companies(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "companies")
+
+
+def bronze_company_industries(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "company_industries")
+
+
+def bronze_company_specialities(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "company_specialities")
+
+
+def bronze_job_industries(spark: SparkSession, landing: str) -> DataFrame:
+    return read_source(spark, landing, "job_industries")
