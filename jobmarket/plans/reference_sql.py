@@ -641,3 +641,34 @@ REFERENCE_SQL.update({
     "refresh_silver": REFRESH_SILVER,
     "build_gold": BUILD_GOLD,
 })
+
+APPROX_TOP_SKILLS = _with(_SJS, body="""
+SELECT skill_abr, count(*) AS rows_estimate FROM silver_job_skills WHERE skill_abr IS NOT NULL
+GROUP BY skill_abr HAVING count(*) >= 0.05 * (SELECT count(*) FROM silver_job_skills WHERE skill_abr IS NOT NULL)
+""")
+
+SKILL_CLUSTERS = f"""
+WITH RECURSIVE silver_job_skills AS ({SILVER_JOB_SKILLS}),
+job_skill_sets AS ({_JOB_SKILL_SETS[1]}),
+n_jobs AS (SELECT count(DISTINCT job_id) AS j FROM silver_job_skills WHERE job_id IS NOT NULL),
+per_skill AS (SELECT skill_abr, count(*) AS n FROM job_skill_sets GROUP BY 1),
+pairs AS (
+  SELECT a.skill_abr AS sa, b.skill_abr AS sb, count(*) AS jobs
+  FROM job_skill_sets a JOIN job_skill_sets b ON a.job_id = b.job_id AND a.skill_abr < b.skill_abr GROUP BY 1, 2
+),
+links AS (
+  SELECT sa, sb FROM pairs
+  JOIN per_skill pa ON pa.skill_abr = sa JOIN per_skill pb ON pb.skill_abr = sb CROSS JOIN n_jobs
+  WHERE jobs >= 5 AND jobs >= 0.001 * j AND CAST(jobs AS HUGEINT) * j >= 2 * CAST(pa.n AS HUGEINT) * pb.n
+),
+edges AS (SELECT sa AS src, sb AS dst FROM links UNION SELECT sb, sa FROM links),
+reach(node, comp) AS (
+  SELECT skill_abr, skill_abr FROM per_skill
+  UNION
+  SELECT e.dst, r.comp FROM reach r JOIN edges e ON e.src = r.node
+),
+components AS (SELECT node, min(comp) AS cluster FROM reach GROUP BY node)
+SELECT node AS skill_abr, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size FROM components
+"""
+
+REFERENCE_SQL.update({"approx_top_skills": APPROX_TOP_SKILLS, "skill_clusters": SKILL_CLUSTERS})
