@@ -71,30 +71,37 @@ def postings_by_work_type(jobs_dim: DataFrame) -> DataFrame:
 
 
 def dashboard_report(layers: Layers) -> DataFrame:
-    """The five dashboard analyses as one long result: analysis, rank, label, industry_id, value."""
+    """The five dashboard analyses as one long result: analysis, rank, label, industry_id, value.
+
+    Every analysis orders by its measure descending, then industry id (where
+    it has one), then label, so after the union one window partitioned by
+    analysis numbers all five; each partition is an aggregated result of
+    bounded size (a top 10 or one row per label).
+    """
     fi = layers.fact_job_industries
     fp = layers.fact_job_postings
     parts = [
-        ("top_titles", top_titles(fi), "job_title", "industry_id", "nb_offres", ["nb_offres"], ["industry_id", "job_title"]),
-        ("top_salaries", top_salaries(fi), "job_title", "industry_id", "avg_salary", ["avg_salary"], ["industry_id", "job_title"]),
-        ("postings_by_company_size", postings_by_company_size(fp), "company_size_label", None, "nb_offres", ["nb_offres"], ["company_size_label"]),
-        ("postings_by_sector", postings_by_sector(fp, layers.silver("company_industries")), "secteur_activite", None, "nb_offres", ["nb_offres"], ["secteur_activite"]),
-        ("postings_by_work_type", postings_by_work_type(layers.dim_jobs), "formatted_work_type", None, "nb_offres", ["nb_offres"], ["formatted_work_type"]),
+        ("top_titles", top_titles(fi), "job_title", "industry_id", "nb_offres"),
+        ("top_salaries", top_salaries(fi), "job_title", "industry_id", "avg_salary"),
+        ("postings_by_company_size", postings_by_company_size(fp), "company_size_label", None, "nb_offres"),
+        ("postings_by_sector", postings_by_sector(fp, layers.silver("company_industries")), "secteur_activite", None,
+         "nb_offres"),
+        ("postings_by_work_type", postings_by_work_type(layers.dim_jobs), "formatted_work_type", None, "nb_offres"),
     ]
     out = None
-    for name, df, label, industry, value, desc, asc in parts:
-        # Each part is an aggregated result of bounded size (a top 10 or one row per label),
-        # so numbering it in one window is cheap.
-        order = [F.col(c).desc_nulls_last() for c in desc] + [F.col(c).asc_nulls_last() for c in asc]
-        ranked = df.select(
+    for name, df, label, industry, value in parts:
+        part = df.select(
             F.lit(name).alias("analysis"),
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
             F.col(label).cast("string").alias("label"),
             (F.col(industry) if industry else F.lit(None)).cast("long").alias("industry_id"),
             F.col(value).cast("double").alias("value"),
         )
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+        out = part if out is None else out.unionByName(part)
+    w = Window.partitionBy("analysis").orderBy(
+        F.col("value").desc_nulls_last(), F.col("industry_id").asc_nulls_last(), F.col("label").asc_nulls_last()
+    )
+    ranked = out.withColumn("rank", F.row_number().over(w).cast("long"))
+    return ranked.select("analysis", "rank", "label", "industry_id", "value")
 
 
 # Inspection queries over the layers.
