@@ -9,8 +9,11 @@
 3. Texts whose signatures agree on all rows of some band are candidates;
    with 20 bands of 5 rows a pair of similarity 0.8 is found with
    probability 1 - (1 - 0.8^5)^20 > 0.999.
-4. Every candidate is verified with its exact Jaccard index on the shingle
-   sets, so no pair below the threshold is returned.
+4. Every candidate is verified with its Jaccard index on the sets of 64-bit
+   shingle hashes, so no pair below the threshold is returned.  Distinct
+   shingles of two texts collide in 64 bits with negligible probability
+   (about n^2 / 2^64 for n shingles), and hashed sets are several times
+   smaller to store and compare than the shingle text.
 """
 
 from __future__ import annotations
@@ -78,11 +81,12 @@ def near_duplicate_pairs(
     base = base.withColumn("_h", F.sha2(text_col, 256))
     texts = base.groupBy("_h").agg(F.first(text_col).alias("_t"))
     texts = texts.select("_h", words(F.col("_t")).alias("_w")).where(F.size("_w") >= min_words)
-    texts = texts.checkpoint().select("_h", shingles(F.col("_w")).alias("_sh")).checkpoint()
+    texts = texts.checkpoint().select(
+        "_h", F.array_distinct(F.transform(shingles(F.col("_w")), lambda x: F.xxhash64(x))).alias("_sh")
+    ).checkpoint()
     ids = base.select(id_col, "_h").distinct().join(texts.select("_h"), "_h")
     band_keys = _band_keys_udf(bands, rows)
-    hashed = texts.select("_h", F.transform("_sh", lambda x: F.xxhash64(x)).alias("_hs"))
-    keyed = hashed.select("_h", F.posexplode(band_keys(F.col("_hs"))).alias("band", "bucket"))
+    keyed = texts.select("_h", F.posexplode(band_keys(F.col("_sh"))).alias("band", "bucket"))
     a = keyed.select(F.col("_h").alias("ha"), "band", "bucket")
     b = keyed.select(F.col("_h").alias("hb"), "band", "bucket")
     cands = a.join(b, ["band", "bucket"]).where(F.col("ha") < F.col("hb")).select("ha", "hb").distinct()
