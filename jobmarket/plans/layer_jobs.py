@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.plans.layers import Layers
-from jobmarket.plans.pipeline import SOURCES, Warehouse, build_gold, gold_counts, refresh_silver
+from jobmarket.plans.pipeline import Warehouse, build_gold, gold_counts, refresh_silver
 from jobmarket.session import new_work_dir
 from jobmarket.sources.sinks import write_replace
 
@@ -32,5 +32,3 @@ def run_build_gold(spark: SparkSession, root: str) -> DataFrame:
     build_gold(spark, wh)
     return gold_counts(spark, wh)
 
-
-__all__ = ["run_refresh_silver", "run_build_gold", "SOURCES"]

@@ -16,7 +16,6 @@ from jobmarket.functions.casts import (
     decode_flag,
     epoch_ms_to_timestamp,
     is_non_negative,
-    is_positive_or_null,
     json_field,
     to_boolean,
     to_double,
