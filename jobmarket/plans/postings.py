@@ -116,6 +116,15 @@ def engagement_by_work_type(postings: DataFrame) -> DataFrame:
     return out.withColumn("apply_rate", _ratio(F.col("_a"), F.col("_v"))).drop("_a", "_v")
 
 
+def monthly_remote_share(postings: DataFrame) -> DataFrame:
+    """Per calendar month of first listing: postings, those allowing remote work, and the share."""
+    month = F.trunc(F.to_date(F.col("original_listed_time")), "month").alias("month")
+    out = postings.groupBy(month).agg(
+        F.count(F.lit(1)).alias("postings"), F.count(F.when(F.col("remote_allowed"), 1)).alias("remote_yes")
+    )
+    return out.withColumn("remote_share", _ratio(F.col("remote_yes"), F.col("postings")))
+
+
 def normalized_title_counts(postings: DataFrame) -> DataFrame:
     """Postings per folded title and how many raw spellings merge into it."""
     return postings.groupBy(fold_text(F.col("title")).alias("title_key")).agg(
@@ -248,6 +257,10 @@ def run_engagement_by_work_type(spark: SparkSession, root: str) -> DataFrame:
     return engagement_by_work_type(_silver(spark, root))
 
 
+def run_monthly_remote_share(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_remote_share(_silver(spark, root))
+
+
 def run_normalized_title_counts(spark: SparkSession, root: str) -> DataFrame:
     return normalized_title_counts(_silver(spark, root))
 

@@ -672,3 +672,12 @@ SELECT node AS skill_abr, cluster, count(*) OVER (PARTITION BY cluster) AS clust
 """
 
 REFERENCE_SQL.update({"approx_top_skills": APPROX_TOP_SKILLS, "skill_clusters": SKILL_CLUSTERS})
+
+MONTHLY_REMOTE_SHARE = _with(_SP, body="""
+SELECT CAST(date_trunc('month', original_listed_time) AS DATE) AS month, count(*) AS postings,
+       count(CASE WHEN remote_allowed THEN 1 END) AS remote_yes,
+       count(CASE WHEN remote_allowed THEN 1 END) / count(*) AS remote_share
+FROM silver_job_postings GROUP BY 1
+""")
+
+REFERENCE_SQL.update({"monthly_remote_share": MONTHLY_REMOTE_SHARE})

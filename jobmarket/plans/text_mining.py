@@ -54,6 +54,19 @@ def title_clusters(postings: DataFrame) -> DataFrame:
     return fam.join(sizes, "family").select("title_key", "family", "postings", "family_titles", "family_postings")
 
 
+def title_family_pay(postings: DataFrame) -> DataFrame:
+    """Yearly-equivalent USD pay per role family, so seniority spellings of one role pool together."""
+    from jobmarket.plans.postings import annual_pay_rows
+
+    rows = annual_pay_rows(postings).withColumn("family", title_family(F.col("title_key")))
+    return rows.groupBy("family").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.countDistinct("title_key").alias("titles"),
+        F.avg("annual").alias("mean_annual"),
+        F.percentile_approx("annual", 0.5, 10_000).alias("median_annual"),
+    )
+
+
 def skill_tagging(
     postings: DataFrame, skills: DataFrame, k: int = 3, min_support: int = 5, strict: bool = True,
     use_description: bool = False,
@@ -111,6 +124,10 @@ def run_title_clusters(spark: SparkSession, root: str) -> DataFrame:
     return title_clusters(Layers(spark, root).silver("job_postings"))
 
 
+def run_title_family_pay(spark: SparkSession, root: str) -> DataFrame:
+    return title_family_pay(Layers(spark, root).silver("job_postings"))
+
+
 def run_skill_tagging(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     return skill_tagging(layers.silver("job_postings"), layers.silver("job_skills"))

@@ -208,3 +208,11 @@ def test_skill_tagging_ranks_are_dense_and_bounded(spark):
     per_job = tags.groupBy("job_id").agg({"rank": "max", "*": "count"}).collect()
     assert all(r["max(rank)"] == r["count(1)"] <= 3 for r in per_job)
     assert tags.where("score <= 0").count() == 0
+
+
+def test_title_family_pay_pools_every_priced_posting(spark, root):
+    silver = Layers(spark, root).silver("job_postings")
+    fam = text_mining.title_family_pay(silver)
+    total = fam.agg(F.sum("postings")).first()[0] or 0
+    assert total == postings.annual_pay_rows(silver).count()
+    assert fam.where("median_annual < 0 OR mean_annual <= 0").count() == 0
