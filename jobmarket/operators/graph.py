@@ -12,22 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.session import reliable_checkpoint
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes[id]`` and ``edges[src, dst]`` (undirected) -> ``[id, component]``,
     the component being the smallest id in it."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct()
-    labels = nodes.select("id", F.col("id").alias("component")).distinct().checkpoint()
+    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new_labels = (
-            labels.join(best, "id", "left")
-            .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint()
+        new_labels = reliable_checkpoint(
+            labels.join(best, "id", "left").select(
+                "id", F.least("component", F.coalesce("offer", "component")).alias("component")
+            )
         )
         moved = new_labels.join(labels.withColumnRenamed("component", "old"), "id").where(
             F.col("component") < F.col("old")

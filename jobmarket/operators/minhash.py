@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.functions.text import words
+from jobmarket.session import reliable_checkpoint
 
 
 def shingles(word_array: Column, n: int = 3) -> Column:
@@ -81,9 +82,10 @@ def near_duplicate_pairs(
     base = base.withColumn("_h", F.sha2(text_col, 256))
     texts = base.groupBy("_h").agg(F.first(text_col).alias("_t"))
     texts = texts.select("_h", words(F.col("_t")).alias("_w")).where(F.size("_w") >= min_words)
-    texts = texts.checkpoint().select(
+    texts = reliable_checkpoint(texts)
+    texts = reliable_checkpoint(texts.select(
         "_h", F.array_distinct(F.transform(shingles(F.col("_w")), lambda x: F.xxhash64(x))).alias("_sh")
-    ).checkpoint()
+    ))
     ids = base.select(id_col, "_h").distinct().join(texts.select("_h"), "_h")
     band_keys = _band_keys_udf(bands, rows)
     keyed = texts.select("_h", F.posexplode(band_keys(F.col("_sh"))).alias("band", "bucket"))

@@ -15,14 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.session import reliable_checkpoint
+
 
 def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_values: int = 1,
                max_rounds: int = 100) -> DataFrame:
     """Per ``key`` with at least ``min_values`` values: ``postings`` (all values), ``kept``,
     ``robust_mean`` (mean of kept values) and ``rounds`` (rounds that dropped something)."""
-    vals = values.select(key, value).where(F.col(value).isNotNull()).checkpoint()
+    vals = reliable_checkpoint(values.select(key, value).where(F.col(value).isNotNull()))
     sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("postings"))
-    state = sizes.where(F.col("postings") >= min_values).select(
+    state = reliable_checkpoint(sizes.where(F.col("postings") >= min_values).select(
         key,
         "postings",
         F.array().cast("array<struct<m:double,s:double>>").alias("tests"),
@@ -30,7 +32,7 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
         F.lit(0).cast("long").alias("rounds"),
         F.lit(None).cast("double").alias("robust_mean"),
         F.lit(False).alias("done"),
-    ).checkpoint()
+    ))
     kf = float(k)
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
@@ -50,7 +52,7 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
             F.col("m").alias("robust_mean"),
             (F.col("n") == F.col("n_prev")).alias("done"),
         )
-        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
+        state = reliable_checkpoint(state.where(F.col("done")).unionByName(stepped))
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
     return state.select(key, "postings", F.col("n_prev").alias("kept"), "robust_mean", "rounds")

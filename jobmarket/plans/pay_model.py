@@ -20,6 +20,7 @@ from jobmarket.functions.casts import to_integer
 from jobmarket.functions.pay import pay_point
 from jobmarket.functions.text import us_state, words
 from jobmarket.plans.layers import Layers
+from jobmarket.session import reliable_checkpoint
 
 CATEGORICAL = ["formatted_experience_level", "state", "formatted_work_type"]
 
@@ -64,7 +65,7 @@ def pay_pipeline() -> Pipeline:
 def salary_predictions(postings: DataFrame, skills: DataFrame, strict: bool = True) -> DataFrame:
     """Held-out postings with actual and predicted yearly pay, and unpriced postings
     with a prediction.  One row per job id."""
-    rows = model_rows(postings, skills, strict).checkpoint()
+    rows = reliable_checkpoint(model_rows(postings, skills, strict))
     train = rows.where(F.col("label").isNotNull() & ~F.col("held_out")).withColumn("log_label", F.log("label"))
     fitted = pay_pipeline().fit(train)
     unpriced_jobs = rows.groupBy("job_id").agg(F.max(F.col("has_salary").cast("int")).alias("_any")).where(

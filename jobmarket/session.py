@@ -56,6 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (set up first if needed):
+    cuts the lineage and survives the loss of the executors that computed it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/jobmarket/{name}-{uuid.uuid4().hex[:12]}"
