@@ -1,8 +1,10 @@
 """Analyses of cleaned postings: pay, work types, locations, time and text.
 
-All are single-pass aggregations over silver postings (Filter + Project +
+Most are single-pass aggregations over silver postings (Filter + Project +
 partial HashAggregate), so they scale with the number of tasks and a
-dominant group costs one partial row per task.
+dominant group costs one partial row per task.  The per-industry rankings
+use the salted two-round top-k, the hiring ranking joins per-company counts
+(not postings) to companies, and robust pay iterates with per-title state.
 """
 
 from __future__ import annotations
