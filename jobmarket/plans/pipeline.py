@@ -75,13 +75,14 @@ def load_bronze(
     """
     wh.create_namespaces()
     names = names or SOURCES
+    for name in names:
+        create_external_table(spark, wh.table("bronze", name), wh.bronze_path(name), _ddl(name))
     queries = [
         start_file_load(spark, landing, n, wh.bronze_path(n), wh.checkpoint(n), max_files_per_batch) for n in names
     ]
     for q in queries:
         await_load(q, stop_after_batches)
     for name in names:
-        create_external_table(spark, wh.table("bronze", name), wh.bronze_path(name), _ddl(name))
         spark.catalog.refreshTable(wh.table("bronze", name))
 
 
