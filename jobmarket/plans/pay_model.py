@@ -71,11 +71,12 @@ def salary_predictions(postings: DataFrame, skills: DataFrame, strict: bool = Tr
     unpriced_jobs = rows.groupBy("job_id").agg(F.max(F.col("has_salary").cast("int")).alias("_any")).where(
         F.col("_any") == 0
     ).select("job_id")
-    scored = fitted.transform(rows).withColumn("predicted", F.exp("log_pred"))
-    holdout = scored.where(F.col("label").isNotNull() & F.col("held_out")).groupBy("job_id").agg(
-        F.avg("label").alias("actual"), F.avg("predicted").alias("predicted")
+    holdout_rows = rows.where(F.col("label").isNotNull() & F.col("held_out"))
+    holdout = fitted.transform(holdout_rows).groupBy("job_id").agg(
+        F.avg("label").alias("actual"), F.avg(F.exp("log_pred")).alias("predicted")
     ).select("job_id", F.lit("holdout").alias("split"), "actual", "predicted")
-    unpriced = scored.join(unpriced_jobs, "job_id").groupBy("job_id").agg(F.avg("predicted").alias("predicted"))
+    unpriced_rows = rows.join(unpriced_jobs, "job_id")
+    unpriced = fitted.transform(unpriced_rows).groupBy("job_id").agg(F.avg(F.exp("log_pred")).alias("predicted"))
     unpriced = unpriced.select("job_id", F.lit("unpriced").alias("split"), F.lit(None).cast("double").alias("actual"),
                                "predicted")
     return holdout.unionByName(unpriced)

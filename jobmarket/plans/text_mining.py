@@ -24,7 +24,7 @@ def near_duplicate_descriptions(postings: DataFrame, threshold: float = 0.8, str
 # Words that mark seniority, grade or contract terms rather than the role itself.
 TITLE_MODIFIERS = [
     "senior", "sr", "junior", "jr", "lead", "principal", "staff", "associate", "head", "chief",
-    "entry", "level", "mid", "experienced", "trainee", "intern", "apprentice", "assistant",
+    "entry", "level", "mid", "experienced", "trainee", "intern", "apprentice",
     "i", "ii", "iii", "iv", "v", "remote", "hybrid", "part", "time", "full", "temporary", "contract",
     "per", "diem", "prn", "night", "shift", "weekends", "weekend", "days",
 ]
