@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.session import reliable_checkpoint
 
 
@@ -22,7 +23,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.where(F.col("src") != F.col("dst")).distinct()
     labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
+        offers = both.join(broadcast_if_small(labels.withColumnRenamed("id", "src")), "src").select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.session import reliable_checkpoint
 
 
@@ -36,7 +37,9 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
     kf = float(k)
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
-        joined = vals.join(active.select(key, "tests"), key)
+        # The per-key state is one small row per group still changing; once it is
+        # proven small it is broadcast, so the values are never shuffled again.
+        joined = vals.join(broadcast_if_small(active.select(key, "tests")), key)
         kept = joined.where(
             F.forall("tests", lambda t: F.abs(F.col(value) - t["m"]) <= F.lit(kf) * t["s"])
         )
