@@ -4,14 +4,12 @@ current size per company."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmarket.functions.casts import epoch_ms_to_timestamp
 from jobmarket.plans.companies import latest_snapshots
 from jobmarket.plans.layers import Layers
-from jobmarket.plans.quality import version_order
+from jobmarket.plans.quality import best_raw_versions, version_order
 from jobmarket.plans.silver import posting_keep_rule, typed_posting_columns
-from jobmarket.schemas import CSV_COLUMNS
 from jobmarket.session import new_work_dir
 from jobmarket.sources.changelog import KeyedChangeLog
 
@@ -20,10 +18,7 @@ def merge_posting_batch(log: KeyedChangeLog, raw_batch: DataFrame, batch_id: int
     """Upsert one batch of raw postings: clean it, keep each job id's greatest version
     of the batch, and record it as the batch's changes.  Replaying a batch id
     replaces its changes, so a replay changes nothing."""
-    kept = raw_batch.where(posting_keep_rule(strict))
-    row = F.struct(*[F.col(c) for c in CSV_COLUMNS["job_postings"]])
-    best = kept.groupBy("job_id").agg(F.max_by(row, version_order(strict)).alias("_v")).select("_v.*")
-    log.write(best, batch_id)
+    log.write(best_raw_versions(raw_batch.where(posting_keep_rule(strict)), strict), batch_id)
 
 
 def current_postings_table(log: KeyedChangeLog, strict: bool = True) -> DataFrame:

@@ -129,6 +129,17 @@ def version_order(strict: bool = True) -> Column:
     return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
 
 
+def best_raw_versions(raw_postings: DataFrame, strict: bool = True, with_copies: bool = False) -> DataFrame:
+    """Per job id, its greatest raw version in ``version_order`` (27 raw columns), and
+    optionally its number of rows as ``copies``."""
+    raw = F.struct(*[F.col(c) for c in CSV_COLUMNS["job_postings"]])
+    aggs = [F.max_by(raw, version_order(strict)).alias("_v")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    best = raw_postings.groupBy("job_id").agg(*aggs)
+    return best.select(*(["copies"] if with_copies else []), "_v.*")
+
+
 def latest_versions(raw_postings: DataFrame, strict: bool = True, with_copies: bool = True) -> DataFrame:
     """One row per job id among cleaned postings: its latest version, typed as silver,
     plus ``listed_time`` and (optionally) its number of kept copies.
@@ -136,12 +147,7 @@ def latest_versions(raw_postings: DataFrame, strict: bool = True, with_copies: b
     ``max_by`` is a partial aggregate, so even a job id repeated in a third
     of all rows is reduced map-side before the shuffle.
     """
-    kept = raw_postings.where(posting_keep_rule(strict))
-    raw = F.struct(*[F.col(c) for c in CSV_COLUMNS["job_postings"]])
-    best = kept.groupBy("job_id").agg(
-        F.max_by(raw, version_order(strict)).alias("_v"), F.count(F.lit(1)).alias("copies")
-    )
-    flat = best.select("copies", "_v.*")
+    flat = best_raw_versions(raw_postings.where(posting_keep_rule(strict)), strict, with_copies=True)
     cols = typed_posting_columns(strict) + [epoch_ms_to_timestamp("listed_time", strict).alias("listed_time")]
     if with_copies:
         cols.append(F.col("copies"))
