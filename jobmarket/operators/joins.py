@@ -5,6 +5,12 @@ broadcast only after counting that it holds at most ``max_rows`` rows (a
 bounded ``limit(...).count()``); beyond that Spark plans a shuffle join and
 adaptive execution splits skewed partitions, such as a single employer that
 owns a large share of all postings.
+
+The explicit check is meant for sides that are scans or projections of a
+table, where the limit stops reading after ``max_rows + 1`` rows.  A side
+that is itself an aggregate would have to be computed in full just to be
+counted, so aggregated sides are left to adaptive execution, which measures
+their shuffle output and switches to a broadcast join when it is small.
 """
 
 from __future__ import annotations

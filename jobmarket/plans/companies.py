@@ -9,7 +9,7 @@ from jobmarket.functions.casts import to_integer
 from jobmarket.functions.pay import pay_point
 from jobmarket.functions.text import fold_text
 from jobmarket.operators.asof import asof_join
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import expand_matched
 from jobmarket.operators.relational import sort_desc
 from jobmarket.plans.layers import Layers
 
@@ -128,8 +128,7 @@ def sector_salary(fact_postings: DataFrame, company_industries: DataFrame) -> Da
     paid = fact_postings.where(
         (F.col("pay_period") == "YEARLY") & point.isNotNull() & F.col("company_id").isNotNull()
     ).groupBy("company_id").agg(F.count(F.lit(1)).alias("n"), F.sum(point).alias("total"))
-    sectors = company_industries.where(F.col("industry").isNotNull() & F.col("company_id").isNotNull())
-    pairs = sectors.join(broadcast_if_small(paid), "company_id")
+    pairs = expand_matched(paid, company_industries, "company_id", "industry")
     return pairs.groupBy("industry").agg(
         F.sum("n").cast("long").alias("postings"), (F.sum("total") / F.sum("n")).alias("mean_yearly_pay")
     )

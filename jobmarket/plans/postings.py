@@ -16,7 +16,6 @@ from jobmarket.functions.casts import to_double, to_integer
 from jobmarket.functions.labels import company_size_label, default_if_null
 from jobmarket.functions.pay import annual_pay, pay_point
 from jobmarket.functions.text import fold_text, us_state, words
-from jobmarket.operators.joins import broadcast_if_small
 from jobmarket.operators.relational import sort_desc, top_k, top_k_per_group
 from jobmarket.operators.trimming import sigma_trim
 from jobmarket.plans.layers import Layers
@@ -180,7 +179,8 @@ def top_hiring_companies(postings: DataFrame, companies: DataFrame, k: int = 20,
     firms = companies.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
         F.min("company_name").alias("_name"), F.max("company_size").alias("_size")
     )
-    joined = counts.join(broadcast_if_small(firms), "company_id")
+    # Both sides are per-company aggregates; adaptive execution picks the join from their measured sizes.
+    joined = counts.join(firms, "company_id")
     out = joined.select(
         "company_id",
         default_if_null(F.col("_name"), "Unknown").alias("company_name"),
