@@ -82,7 +82,6 @@ def near_duplicate_pairs(
     base = base.withColumn("_h", F.sha2(text_col, 256))
     texts = base.groupBy("_h").agg(F.first(text_col).alias("_t"))
     texts = texts.select("_h", words(F.col("_t")).alias("_w")).where(F.size("_w") >= min_words)
-    texts = reliable_checkpoint(texts)
     texts = reliable_checkpoint(texts.select(
         "_h", F.array_distinct(F.transform(shingles(F.col("_w")), lambda x: F.xxhash64(x))).alias("_sh")
     ))
