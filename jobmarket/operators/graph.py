@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import BROADCAST_MAX_ROWS
 from jobmarket.session import reliable_checkpoint
 
 
@@ -22,8 +22,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct()
     labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
+    # One label per node, so the label table's size is known once; it is broadcast
+    # to the edge scan when small, else joined by a shuffle.
+    small = labels.count() <= BROADCAST_MAX_ROWS
     for _ in range(max_rounds):
-        offers = both.join(broadcast_if_small(labels.withColumnRenamed("id", "src")), "src").select(
+        side = labels.withColumnRenamed("id", "src")
+        offers = both.join(F.broadcast(side) if small else side, "src").select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))

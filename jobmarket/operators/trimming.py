@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import broadcast_if_small
+from jobmarket.operators.joins import BROADCAST_MAX_ROWS
 from jobmarket.session import reliable_checkpoint
 
 
@@ -35,11 +35,15 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
         F.lit(False).alias("done"),
     ))
     kf = float(k)
+    n_active = state.count()
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
-        # The per-key state is one small row per group still changing; once it is
-        # proven small it is broadcast, so the values are never shuffled again.
-        joined = vals.join(broadcast_if_small(active.select(key, "tests")), key)
+        # The per-key state is one small row per group still changing; when its
+        # counted size is small it is broadcast, so the values are not shuffled again.
+        tests = active.select(key, "tests")
+        if n_active <= BROADCAST_MAX_ROWS:
+            tests = F.broadcast(tests)
+        joined = vals.join(tests, key)
         kept = joined.where(
             F.forall("tests", lambda t: F.abs(F.col(value) - t["m"]) <= F.lit(kf) * t["s"])
         )
@@ -56,6 +60,7 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
             (F.col("n") == F.col("n_prev")).alias("done"),
         )
         state = reliable_checkpoint(state.where(F.col("done")).unionByName(stepped))
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        n_active = state.where(~F.col("done")).count()
+        if n_active == 0:
             break
     return state.select(key, "postings", F.col("n_prev").alias("kept"), "robust_mean", "rounds")
