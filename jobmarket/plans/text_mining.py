@@ -100,8 +100,9 @@ def skill_tagging(
     mean weight of its description words (a mean, so long descriptions do not
     drown the title).  The top ``k`` skills per posting are suggested, with a
     flag telling whether the posting already lists that skill.  On held-out
-    postings about 30% of top suggestions are listed skills, three times the
-    rate of the most common code; titles carry most of the signal.
+    postings about 30% of top suggestions are among the posting's skills,
+    against 19% for always suggesting the most common code; titles carry most
+    of the signal.
     """
     base = postings.where(F.col("job_id").isNotNull()).select(
         to_integer("job_id", strict).alias("job_key"),

@@ -216,3 +216,19 @@ def test_title_family_pay_pools_every_priced_posting(spark, root):
     total = fam.agg(F.sum("postings")).first()[0] or 0
     assert total == postings.annual_pay_rows(silver).count()
     assert fam.where("median_annual < 0 OR mean_annual <= 0").count() == 0
+
+
+def test_skill_tagging_beats_the_most_common_code_on_held_out_postings(spark):
+    root = data_dir("sf0.1")
+    layers = Layers(spark, root)
+    sk = layers.silver("job_skills").where("job_id IS NOT NULL AND skill_abr IS NOT NULL")
+    held = F.pmod(F.col("job_id").cast("decimal(38,0)").cast("long"), F.lit(5)) == 0
+    tags = text_mining.skill_tagging(layers.silver("job_postings"), sk.where(~held))
+    truth = sk.where(held).select(F.col("job_id").cast("long").alias("job_id"), "skill_abr").distinct()
+    jobs = truth.select("job_id").distinct()
+    top = tags.where("rank = 1").join(jobs, "job_id")
+    hits = top.join(truth.withColumn("hit", F.lit(1)), ["job_id", "skill_abr"], "left")
+    precision = hits.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+    common = truth.groupBy("skill_abr").count().orderBy(F.desc("count")).first()["count"] / jobs.count()
+    # Always suggesting the most common code is right for `common` of the postings.
+    assert precision >= 1.5 * common
