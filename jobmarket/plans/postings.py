@@ -64,6 +64,20 @@ def approx_median_pay_by_title(postings: DataFrame, min_postings: int = 20, accu
     return agg.where(F.col("postings") >= min_postings)
 
 
+def pay_by_state(postings: DataFrame) -> DataFrame:
+    """Yearly-equivalent USD pay per US state code of the posting location."""
+    rows = postings.where(F.col("currency") == "USD").select(
+        us_state(F.col("location")).alias("state"), annual_pay(_point(), F.col("pay_period")).alias("annual")
+    ).where(F.col("annual").isNotNull())
+    out = rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.avg("annual").alias("mean_annual"),
+        F.min("annual").alias("min_annual"),
+        F.max("annual").alias("max_annual"),
+    )
+    return sort_desc(out, "postings", ["state"])
+
+
 def robust_pay_by_title(postings: DataFrame, min_values: int = 5, k: float = 3.0) -> DataFrame:
     """Outlier-resistant mean yearly pay per normalized title by repeated three-sigma trimming."""
     return sigma_trim(annual_pay_rows(postings), "title_key", "annual", k=k, min_values=min_values)
@@ -235,6 +249,10 @@ def run_approx_median_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return approx_median_pay_by_title(_silver(spark, root))
 
 
+def run_pay_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return pay_by_state(_silver(spark, root))
+
+
 def run_robust_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return robust_pay_by_title(_silver(spark, root))
 

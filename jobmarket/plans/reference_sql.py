@@ -681,3 +681,12 @@ FROM silver_job_postings GROUP BY 1
 """)
 
 REFERENCE_SQL.update({"monthly_remote_share": MONTHLY_REMOTE_SHARE})
+
+PAY_BY_STATE = _with(_SP, body=f"""
+SELECT nullif(regexp_extract(location, '^(?s:.*, )?([A-Z]{{2}})$', 1), '') AS state, count(*) AS postings,
+       avg({_ANNUAL}) AS mean_annual, min({_ANNUAL}) AS min_annual, max({_ANNUAL}) AS max_annual
+FROM silver_job_postings WHERE currency = 'USD' AND {_ANNUAL} IS NOT NULL
+GROUP BY 1 ORDER BY postings DESC, state ASC NULLS LAST
+""")
+
+REFERENCE_SQL.update({"pay_by_state": PAY_BY_STATE})
