@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.sql.shuffle.partitions": "8"}
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     if not os.environ.get("SPARK_CHECKPOINT_SET"):
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="jobmarket-test-ckpt-")
     session = get_session("jobmarket-tests", master="local[4]", conf=conf)
