@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobmarket.schemas import CSV_COLUMNS, bronze_schema
 from jobmarket.sources.files import CSV_OPTIONS, JSON_OPTIONS, explode_json_array, source_glob
@@ -24,10 +23,6 @@ def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
-
-
 def create_external_table(spark: SparkSession, table: str, path: str, schema_ddl: str) -> None:
     """Declare ``table`` over a Parquet folder (created empty if absent)."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING parquet LOCATION '{path}'")
@@ -90,12 +85,3 @@ def load_files_once(
     """
     query = start_file_load(spark, landing, name, table_path, checkpoint, max_files_per_batch)
     await_load(query, stop_after_batches)
-
-
-def read_loaded(spark: SparkSession, name: str, table_path: str) -> DataFrame:
-    """Rows committed to a bronze folder by ``load_files_once``."""
-    return spark.read.schema(bronze_schema(name)).parquet(table_path)
-
-
-def count_column(df: DataFrame, name: str = "row_count") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))

@@ -96,3 +96,9 @@ def test_bronze_load_is_once_per_file(spark, folder):
     _write(f"{landing}/job_skills-001.csv", "job_id,skill_abr\n2,SALE\n")
     load_bronze(spark, landing, wh, ["job_skills"])
     assert spark.table(wh.table("bronze", "job_skills")).count() == 3
+
+
+def test_csv_record_with_too_few_fields_fails(spark, folder):
+    _write(f"{folder}/benefits.csv", "job_id,inferred,type\n1,1,Dental\n2,0\n")
+    with pytest.raises(Exception):
+        read_csv_raw(spark, folder, CSV_COLUMNS["benefits"]).collect()
