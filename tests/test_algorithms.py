@@ -191,6 +191,27 @@ def test_salary_model_beats_median_baseline(spark):
     assert preds.groupBy("job_id").count().where("count > 1").count() == 0
 
 
+def test_employer_rows_one_row_per_company(spark):
+    companies = spark.createDataFrame(
+        [(1, 3), (1, 5), (2, None), (None, 4)], "company_id int, company_size int"
+    )
+    industries = spark.createDataFrame(
+        [(1, "Retail"), (1, "Retail"), (1, "Banking"), (2, None), (3, "Software"), (None, "Mining")],
+        "company_id int, industry string",
+    )
+    got = {r.company_id: (r.company_size, list(r.industries))
+           for r in pay_model.employer_rows(companies, industries).collect()}
+    assert got == {1: (5, ["Banking", "Retail"]), 2: (None, []), 3: (None, ["Software"])}
+
+
+def test_employer_features_scored_on_same_holdout(spark):
+    root = data_dir("sf0.1")
+    rows = {r.feature_set: r for r in pay_model.run_salary_prediction_features(spark, root).collect()}
+    assert set(rows) == {"posting", "posting_and_employer"}
+    assert rows["posting"].holdout_jobs == rows["posting_and_employer"].holdout_jobs > 0
+    assert all(0 < r.model_median_relative_error <= 0.25 for r in rows.values())
+
+
 def test_title_families_fold_seniority(spark):
     df = spark.createDataFrame(
         [("Senior Registered Nurse - Weekends",), ("registered nurse",), ("Registered  Nurse II",), ("Chef",)],
