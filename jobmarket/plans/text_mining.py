@@ -140,6 +140,50 @@ def skill_tagging(
     )
 
 
+def skill_tagging_quality(postings: DataFrame, skills: DataFrame, k: int = 3, holdout_mod: int = 5,
+                          strict: bool = True) -> DataFrame:
+    """Held-out precision of ``skill_tagging``.
+
+    Postings whose job id is divisible by ``holdout_mod`` are held out: their
+    listed skills are hidden while word-skill weights are learned from the
+    other postings, and their suggestions are then checked against the skills
+    they list.  One row: held-out postings (those listing a skill), how many
+    got a suggestion, the share of top suggestions that are listed (among
+    postings with a suggestion, and among all held-out postings), the share of
+    all ``k`` suggestions that are listed, and for comparison the share of
+    held-out postings listing the most common training code.
+    """
+    listed = skills.where(F.col("job_id").isNotNull() & F.col("skill_abr").isNotNull()).select(
+        to_integer("job_id", strict).alias("job_id"), "skill_abr"
+    ).distinct()
+    held = F.pmod(F.col("job_id"), F.lit(holdout_mod)) == 0
+    train = listed.where(~held)
+    truth = listed.where(held)
+    tags = skill_tagging(postings, train, k=k, strict=strict)
+    held_jobs = truth.select("job_id").distinct().count()
+    common = train.groupBy("skill_abr").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), F.asc("skill_abr")
+    ).first()
+    common_code = common["skill_abr"] if common else None
+    common_hits = truth.where(F.col("skill_abr") == F.lit(common_code)).count() if common_code else 0
+    suggested = tags.join(truth.select("job_id").distinct(), "job_id")
+    hits = suggested.join(truth.withColumn("hit", F.lit(1)), ["job_id", "skill_abr"], "left").withColumn(
+        "hit", F.coalesce("hit", F.lit(0))
+    )
+    top_hit = F.when(F.col("rank") == 1, F.col("hit"))
+    return hits.agg(
+        F.countDistinct("job_id").alias("jobs_with_suggestion"),
+        F.avg(top_hit).alias("top1_precision"),
+        (F.coalesce(F.sum(top_hit), F.lit(0)) / F.lit(float(max(held_jobs, 1)))).alias("top1_hit_share"),
+        F.avg("hit").alias("topk_precision"),
+    ).select(
+        F.lit(held_jobs).cast("long").alias("held_out_jobs"),
+        "jobs_with_suggestion", "top1_precision", "top1_hit_share", "topk_precision",
+        F.lit(common_code).cast("string").alias("baseline_code"),
+        F.lit(common_hits / max(held_jobs, 1)).alias("baseline_precision"),
+    )
+
+
 # Runnable jobs over a landing root.
 
 def run_near_duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
@@ -157,3 +201,8 @@ def run_title_family_pay(spark: SparkSession, root: str) -> DataFrame:
 def run_skill_tagging(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     return skill_tagging(layers.silver("job_postings"), layers.silver("job_skills"))
+
+
+def run_skill_tagging_quality(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return skill_tagging_quality(layers.silver("job_postings"), layers.silver("job_skills"))

@@ -239,6 +239,27 @@ def test_title_family_pay_pools_every_priced_posting(spark, root):
     assert fam.where("median_annual < 0 OR mean_annual <= 0").count() == 0
 
 
+def test_skill_tagging_quality_on_known_postings(spark):
+    # Made-up postings: ids 1-10 are nurses listing NUR, 11-20 sales reps listing SALE;
+    # 5, 10, 15 and 20 are held out.  Plus a repeated skill row and a row without a code.
+    posts = [(str(i), "Nurse" if i <= 10 else "Sales Rep", None) for i in range(1, 21)]
+    postings = spark.createDataFrame(posts, "job_id string, title string, description string")
+    sk = [(str(i), "NUR" if i <= 10 else "SALE") for i in range(1, 21)] + [("5", "NUR"), ("7", None)]
+    skills = spark.createDataFrame(sk, "job_id string, skill_abr string")
+    (r,) = text_mining.skill_tagging_quality(postings, skills).collect()
+    assert r.held_out_jobs == 4 and r.jobs_with_suggestion == 4
+    assert r.top1_precision == r.top1_hit_share == r.topk_precision == 1.0
+    # Both codes are listed by 8 training postings; the tie goes to the first code.
+    assert r.baseline_code == "NUR" and r.baseline_precision == 0.5
+
+
+def test_skill_tagging_quality_report_at_scale(spark):
+    r = text_mining.run_skill_tagging_quality(spark, data_dir("sf0.1")).first()
+    assert 0 < r.jobs_with_suggestion <= r.held_out_jobs
+    assert r.top1_hit_share <= r.top1_precision
+    assert r.top1_precision >= 1.5 * r.baseline_precision
+
+
 def test_skill_tagging_beats_the_most_common_code_on_held_out_postings(spark):
     root = data_dir("sf0.1")
     layers = Layers(spark, root)
