@@ -160,12 +160,14 @@ def skill_tagging_quality(postings: DataFrame, skills: DataFrame, k: int = 3, ho
     train = listed.where(~held)
     truth = listed.where(held)
     tags = skill_tagging(postings, train, k=k, strict=strict)
-    held_jobs = truth.select("job_id").distinct().count()
     common = train.groupBy("skill_abr").agg(F.count(F.lit(1)).alias("n")).orderBy(
         F.desc("n"), F.asc("skill_abr")
     ).first()
     common_code = common["skill_abr"] if common else None
-    common_hits = truth.where(F.col("skill_abr") == F.lit(common_code)).count() if common_code else 0
+    # truth holds distinct (job, code) rows, so counting the common code's rows counts jobs.
+    held_jobs, common_hits = truth.agg(
+        F.countDistinct("job_id"), F.count(F.when(F.col("skill_abr") == F.lit(common_code), 1))
+    ).first()
     suggested = tags.join(truth.select("job_id").distinct(), "job_id")
     hits = suggested.join(truth.withColumn("hit", F.lit(1)), ["job_id", "skill_abr"], "left").withColumn(
         "hit", F.coalesce("hit", F.lit(0))
