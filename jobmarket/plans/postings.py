@@ -94,6 +94,26 @@ def experience_level_summary(postings: DataFrame) -> DataFrame:
     return sort_desc(out, "postings", ["formatted_experience_level"])
 
 
+def pay_range_width_by_experience(postings: DataFrame, wide: float = 1.5) -> DataFrame:
+    """How wide posted pay ranges are per experience level.
+
+    Only postings giving both a minimum and a maximum count.  The width is
+    max / min, which does not depend on the pay period, so hourly and yearly
+    postings pool without conversion.  Per level: ranged postings, mean width,
+    ranges at least ``wide`` times their minimum, and inverted ranges (max
+    below min), which point at swapped fields in the source.
+    """
+    width = F.when(F.col("min_salary").isNotNull() & F.col("max_salary").isNotNull(),
+                   _ratio(F.col("max_salary"), F.col("min_salary")))
+    out = postings.groupBy("formatted_experience_level").agg(
+        F.count(width).alias("ranged_postings"),
+        F.avg(width).alias("mean_width"),
+        F.count(F.when(width >= wide, 1)).alias("wide_ranges"),
+        F.count(F.when(width < 1, 1)).alias("inverted_ranges"),
+    )
+    return sort_desc(out, "ranged_postings", ["formatted_experience_level"])
+
+
 def remote_share_by_work_type(postings: DataFrame) -> DataFrame:
     """Postings per work type that allow remote work, do not, or do not say."""
     r = F.col("remote_allowed")
@@ -257,6 +277,10 @@ def run_robust_pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     return robust_pay_by_title(_silver(spark, root))
 
 
+def run_pay_range_width_by_experience(spark: SparkSession, root: str) -> DataFrame:
+    return pay_range_width_by_experience(_silver(spark, root))
+
+
 def run_experience_level_summary(spark: SparkSession, root: str) -> DataFrame:
     return experience_level_summary(_silver(spark, root))
 

@@ -180,6 +180,26 @@ def test_sample_sizes_within_bounds(spark):
     assert sample.exceptAll(silver.select(*sample.columns)).count() == 0
 
 
+def test_pay_range_width_matches_brute_force(spark):
+    rows = [
+        ("Entry level", 10.0, 20.0), ("Entry level", 100.0, 120.0), ("Entry level", None, 50.0),
+        ("Entry level", 30.0, None), ("Mid-Senior level", 50000.0, 40000.0), ("Mid-Senior level", 50000.0, 40000.0),
+        (None, 1.0, 1.0), ("Director", None, None),
+    ]
+    df = spark.createDataFrame(rows, "formatted_experience_level string, min_salary double, max_salary double")
+    got = {r.formatted_experience_level: tuple(r)[1:] for r in postings.pay_range_width_by_experience(df).collect()}
+    want = {}
+    for level in {r[0] for r in rows}:
+        widths = [mx / mn for lv, mn, mx in rows if lv == level and mn is not None and mx is not None]
+        want[level] = (len(widths), sum(widths) / len(widths) if widths else None,
+                       sum(w >= 1.5 for w in widths), sum(w < 1 for w in widths))
+    assert got.keys() == want.keys()
+    for level, (n, mean, wide, inverted) in want.items():
+        g = got[level]
+        assert (g[0], g[2], g[3]) == (n, wide, inverted)
+        assert (g[1] is None and mean is None) or math.isclose(g[1], mean)
+
+
 def test_salary_model_beats_median_baseline(spark):
     root = data_dir("sf0.1")
     (r,) = pay_model.run_salary_model_report(spark, root).collect()
