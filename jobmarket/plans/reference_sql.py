@@ -305,6 +305,17 @@ FROM silver_job_postings GROUP BY formatted_experience_level
 ORDER BY postings DESC, formatted_experience_level ASC NULLS LAST
 """)
 
+PAY_RANGE_WIDTH_BY_EXPERIENCE = _with(_SP, body="""
+SELECT formatted_experience_level, count(w) AS ranged_postings, avg(w) AS mean_width,
+       count(CASE WHEN w >= 1.5 THEN 1 END) AS wide_ranges,
+       count(CASE WHEN w < 1 THEN 1 END) AS inverted_ranges
+FROM (SELECT formatted_experience_level,
+             CASE WHEN min_salary <> 0 THEN max_salary / min_salary END AS w
+      FROM silver_job_postings)
+GROUP BY formatted_experience_level
+ORDER BY ranged_postings DESC, formatted_experience_level ASC NULLS LAST
+""")
+
 REMOTE_SHARE_BY_WORK_TYPE = _with(_SP, body="""
 SELECT formatted_work_type, count(*) AS postings,
        count(CASE WHEN remote_allowed THEN 1 END) AS remote_yes,
@@ -608,6 +619,7 @@ UNION ALL SELECT 'fact_job_industries', 'table', count(*) FROM fact_job_industri
 REFERENCE_SQL.update({
     "annualized_salary_by_title": ANNUALIZED_SALARY_BY_TITLE,
     "experience_level_summary": EXPERIENCE_LEVEL_SUMMARY,
+    "pay_range_width_by_experience": PAY_RANGE_WIDTH_BY_EXPERIENCE,
     "remote_share_by_work_type": REMOTE_SHARE_BY_WORK_TYPE,
     "postings_by_state": POSTINGS_BY_STATE,
     "monthly_postings_by_work_type": MONTHLY_POSTINGS_BY_WORK_TYPE,
