@@ -1,9 +1,11 @@
 """Connected components of an edge list, computed with DataFrames.
 
-Min-label propagation: every node starts with its own id as label; each
-round, a node takes the smallest label among itself and its neighbours.
-Rounds repeat until no label changes (at most the graph's diameter).  Each
-round's labels are checkpointed to the session's checkpoint folder, which
+Alternates two steps that only re-link nodes and never join two neighbours
+lists: the large-star step links every larger neighbour of a node to the
+smallest one, the small-star step does so for the smaller neighbours.  Long
+chains fold up in a number of rounds that grows with the logarithm of their
+length, and at the end every node links to the smallest id of its component.
+Each round's links are checkpointed to the session's checkpoint folder, which
 cuts the lineage and lets a lost executor resume from the last round.
 """
 
@@ -12,34 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import BROADCAST_MAX_ROWS
 from jobmarket.session import reliable_checkpoint
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``nodes[id]`` and ``edges[src, dst]`` (undirected) -> ``[id, component]``,
-    the component being the smallest id in it."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
-    # One label per node, so the label table's size is known once; it is broadcast
-    # to the edge scan when small, else joined by a shuffle.
-    small = labels.count() <= BROADCAST_MAX_ROWS
-    for _ in range(max_rounds):
-        side = labels.withColumnRenamed("id", "src")
-        offers = both.join(F.broadcast(side) if small else side, "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        new_labels = reliable_checkpoint(
-            labels.join(best, "id", "left").select(
-                "id", F.least("component", F.coalesce("offer", "component")).alias("component")
-            )
-        )
-        moved = new_labels.join(labels.withColumnRenamed("component", "old"), "id").where(
-            F.col("component") < F.col("old")
-        )
-        labels = new_labels
-        if moved.limit(1).count() == 0:
-            break
-    return labels
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    nearest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+    return both.where("dst > src").join(nearest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    nearest = links.groupBy("src").agg(F.min("dst").alias("low"))
+    moved = links.join(nearest, "src").where("dst > low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return moved.unionByName(nearest.withColumnRenamed("low", "dst")).distinct()
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """``edges[src, dst]`` (undirected) -> ``[id, component]`` for every node with an edge to
+    another node, the component being the smallest id in it."""
+    links = edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = reliable_checkpoint(links.distinct())
+    seen = None
+    while True:
+        # Equal counts and hashes of the links: the last round changed nothing.
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst").cast("long"))).first()
+        if state == seen or not state[0]:
+            return links.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(
+                links.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct())
+        seen = state
+        links = reliable_checkpoint(_small_star(_large_star(links)))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes[id]`` and ``edges[src, dst]`` (undirected) -> ``[id, component]``, each node once;
+    a node without an edge is its own component."""
+    found = component_links(edges)
+    return nodes.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
