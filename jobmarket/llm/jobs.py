@@ -6,13 +6,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm.language import fit_language, language_of
+from jobmarket.llm.lines import drop_repeated_lines
 from jobmarket.llm.mixing import mix_sources
+from jobmarket.llm.neighbours import nearest_neighbours
+from jobmarket.llm.packing import pack_documents
 from jobmarket.llm.quality import COUNTS, judge_quality
 from jobmarket.llm.secrets import fit_secrets, secret_report
+from jobmarket.llm.sharding import assign_shards
+from jobmarket.llm.simhash import group_near_duplicates
 from jobmarket.llm.toxicity import fit_toxicity, toxicity_score
 from jobmarket.llm.words import word_count
 from jobmarket.session import reliable_checkpoint
@@ -27,6 +34,11 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def vocabulary_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; the model never sees the labels of the held-out fifth."""
     docs = read(spark, root, "documents")
@@ -56,6 +68,39 @@ def check_quality(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "distance", "kept")
 
 
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that an earlier one already has, and how many went."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    return drop_repeated_lines(docs)
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint (in hexadecimal) and near-duplicate group of every document."""
+    groups = group_near_duplicates(read(spark, root, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens."""
+    packed = pack_documents(read(spark, root, "documents"), vocabulary_path())
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes, equal texts together."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, root, "documents").select(
+        "doc_id", (F.octet_length(data) + 1).alias("bytes"), F.crc32(data).alias("text_crc32"), F.xxhash64(data).alias("text_key"))
+    placed = assign_shards(docs, F.col("text_key"), F.col("bytes"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def search_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def identify_language(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document; the model never sees the held-out quarter."""
     docs = read(spark, root, "documents")

@@ -161,3 +161,9 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4)
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
     named = groups.select("fingerprint", "component").join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
+    """The document of each near-duplicate group that names it, with all columns of ``docs``."""
+    names = group_near_duplicates(docs, shingle, most_bits).select(F.col("component_id").alias("_name")).distinct()
+    return docs.join(names, docs["doc_id"].eqNullSafe(F.col("_name")), "left_semi")
