@@ -85,6 +85,23 @@ def split_passages(texts: list[str]) -> Passages:
     return Passages(np.stack(grams, 1)[keep], per_char[word_starts[opens]], text_of_word[opens])
 
 
+def split_many(texts: list[str]) -> Passages:
+    """``split_passages`` in pieces, so that its working memory does not grow with the texts."""
+    parts, waiting, first = [], 0, 0
+    for i, text in enumerate(texts):
+        waiting += len(text)
+        if waiting >= PIECE or i == len(texts) - 1:
+            part = split_passages(texts[first : i + 1])
+            part.texts += first
+            parts.append(part)
+            waiting, first = 0, i + 1
+    shifts = np.cumsum([0] + [len(p.buckets) for p in parts])
+    return Passages(
+        np.concatenate([p.buckets for p in parts]),
+        np.concatenate([p.starts + shift for p, shift in zip(parts, shifts)]),
+        np.concatenate([p.texts for p in parts]))
+
+
 @dataclass
 class ToxicityModel:
     """``weights``: the softmax's log-odds of toxic for each n-gram vector; ``bias``: of none."""
@@ -128,8 +145,10 @@ def train(texts: list[str], toxic: list[bool], dim: int = 8, rounds: int = 8, st
     n-gram: how much more toxic the passages holding it should have scored.
     """
     labels = np.asarray(toxic, bool)
-    bags = split_passages(texts)
-    if labels.all() or not labels.any() or not len(bags.starts):
+    if labels.all() or not labels.any():
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -4.0)
+    bags = split_many(texts)
+    if not len(bags.starts):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -4.0)
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (BUCKETS, dim)).astype(np.float32)
