@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
+# Last millisecond of the year 9999.
+LAST_EPOCH_MS = 253_402_300_799_999
 
 # Text accepted as a boolean, after trimming and lower-casing.
 TRUE_TEXT = ["1", "true", "t", "yes", "y"]
@@ -46,12 +48,12 @@ def to_integer(c: Column | str, strict: bool = True) -> Column:
 
 
 def to_boolean(c: Column | str, strict: bool = True) -> Column:
-    """Flag text to a boolean, case-insensitive, ignoring surrounding space.
+    """Flag text to a boolean, case-insensitive, ignoring surrounding white space.
 
     '1', 'true', 't', 'yes', 'y' are true; '0', 'false', 'f', 'no', 'n' false.
     """
     raw = _col(c)
-    norm = F.lower(F.trim(raw))
+    norm = F.lower(F.regexp_replace(raw, r"(?U)^\s+|\s+$", ""))
     value = F.when(norm.isin(TRUE_TEXT), F.lit(True)).when(norm.isin(FALSE_TEXT), F.lit(False))
     return _checked(raw, value, "a boolean", strict)
 
@@ -66,9 +68,13 @@ def epoch_ms_to_timestamp(c: Column | str, strict: bool = True) -> Column:
     """Epoch milliseconds as text to a zone-free timestamp.
 
     1970-01-01 00:00:00 plus the integer value in milliseconds; values that
-    were written in seconds therefore land in January 1970, on purpose.
+    were written in seconds therefore land in January 1970, on purpose.  A
+    value beyond the year 9999 fails the job, or gives NULL when not strict.
     """
-    return F.timestamp_add("MILLISECOND", to_integer(c, strict), F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
+    millis = to_integer(c, strict)
+    if not strict:
+        millis = F.when(F.abs(millis.cast("decimal(20,0)")) <= LAST_EPOCH_MS, millis)
+    return F.timestamp_add("MILLISECOND", millis, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def is_positive_or_null(c: Column | str) -> Column:

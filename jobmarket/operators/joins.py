@@ -1,16 +1,9 @@
 """Join helpers.
 
-Dimensions grow with the data, so none is broadcast blindly: a side is
-broadcast only after counting that it holds at most ``max_rows`` rows (a
-bounded ``limit(...).count()``); beyond that Spark plans a shuffle join and
-adaptive execution splits skewed partitions, such as a single employer that
-owns a large share of all postings.
-
-The explicit check is meant for sides that are scans or projections of a
-table, where the limit stops reading after ``max_rows + 1`` rows.  A side
-that is itself an aggregate would have to be computed in full just to be
-counted, so aggregated sides are left to adaptive execution, which measures
-their shuffle output and switches to a broadcast join when it is small.
+Dimensions grow with the data, so none is broadcast by a hint.  Adaptive
+execution measures each side's shuffle output, broadcasts it when it is small
+and else splits skewed partitions, such as a single employer that owns a
+large share of all postings.
 """
 
 from __future__ import annotations
@@ -18,22 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows, after projection) that is shipped to every task.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its row count is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
-def enrich_left(fact: DataFrame, dim: DataFrame, text_key: str, id_key: str, strict: bool = True,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich_left(fact: DataFrame, dim: DataFrame, text_key: str, id_key: str, strict: bool = True) -> DataFrame:
     """Facts whose key is numeric text, with the columns of the matching dimension rows.
 
     The text key is read as an integer (e.g. '1215629.0' matches 1215629);
@@ -45,7 +24,7 @@ def enrich_left(fact: DataFrame, dim: DataFrame, text_key: str, id_key: str, str
     if id_key in fact.columns:
         raise ValueError(f"fact already has a column {id_key!r}")
     keyed = fact.withColumn("_fk", to_integer(text_key, strict))
-    return keyed.join(broadcast_if_small(dim, max_rows), F.col("_fk") == F.col(id_key), "left").drop("_fk")
+    return keyed.join(dim, F.col("_fk") == F.col(id_key), "left").drop("_fk")
 
 
 def bridge_left(links: DataFrame, fact: DataFrame, id_key: str, text_key: str, strict: bool = True) -> DataFrame:
@@ -57,9 +36,8 @@ def bridge_left(links: DataFrame, fact: DataFrame, id_key: str, text_key: str, s
     return links.join(keyed, F.col(id_key) == F.col("_fk"), "left").drop("_fk")
 
 
-def expand_matched(fact: DataFrame, attrs: DataFrame, key: str, attr: str,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def expand_matched(fact: DataFrame, attrs: DataFrame, key: str, attr: str) -> DataFrame:
     """One row per fact and matching attribute row whose ``attr`` is present;
     facts without such a row drop out."""
     present = attrs.where(F.col(attr).isNotNull() & F.col(key).isNotNull())
-    return fact.join(broadcast_if_small(present, max_rows), key, "inner")
+    return fact.join(present, key, "inner")

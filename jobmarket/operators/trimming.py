@@ -15,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.operators.joins import BROADCAST_MAX_ROWS
 from jobmarket.session import reliable_checkpoint
 
 
-def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_values: int = 1,
-               max_rounds: int = 100) -> DataFrame:
+def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_values: int = 1) -> DataFrame:
     """Per ``key`` with at least ``min_values`` values: ``postings`` (all values), ``kept``,
     ``robust_mean`` (mean of kept values) and ``rounds`` (rounds that dropped something)."""
     vals = reliable_checkpoint(values.select(key, value).where(F.col(value).isNotNull()))
@@ -35,15 +33,10 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
         F.lit(False).alias("done"),
     ))
     kf = float(k)
-    n_active = state.count()
-    for _ in range(max_rounds):
+    while True:
         active = state.where(~F.col("done"))
-        # The per-key state is one small row per group still changing; when its
-        # counted size is small it is broadcast, so the values are not shuffled again.
-        tests = active.select(key, "tests")
-        if n_active <= BROADCAST_MAX_ROWS:
-            tests = F.broadcast(tests)
-        joined = vals.join(tests, key)
+        # One small row per group still changing; adaptive execution broadcasts them while they are few.
+        joined = vals.join(active.select(key, "tests"), key)
         kept = joined.where(
             F.forall("tests", lambda t: F.abs(F.col(value) - t["m"]) <= F.lit(kf) * t["s"])
         )
@@ -60,7 +53,6 @@ def sigma_trim(values: DataFrame, key: str, value: str, k: float = 3.0, min_valu
             (F.col("n") == F.col("n_prev")).alias("done"),
         )
         state = reliable_checkpoint(state.where(F.col("done")).unionByName(stepped))
-        n_active = state.where(~F.col("done")).count()
-        if n_active == 0:
+        if state.where(~F.col("done")).isEmpty():
             break
     return state.select(key, "postings", F.col("n_prev").alias("kept"), "robust_mean", "rounds")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.labels import company_size_label, default_if_null
-from jobmarket.operators.joins import BROADCAST_MAX_ROWS, bridge_left, enrich_left
+from jobmarket.operators.joins import bridge_left, enrich_left
 
 FACT_POSTING_COLUMNS = [
     "job_id", "company_name", "job_title", "formatted_work_type", "formatted_experience_level",
@@ -54,7 +54,7 @@ def dim_jobs(postings: DataFrame) -> DataFrame:
 
 
 def fact_job_postings(
-    postings: DataFrame, companies_dim: DataFrame, strict: bool = True, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    postings: DataFrame, companies_dim: DataFrame, strict: bool = True
 ) -> DataFrame:
     """Cleaned postings enriched with the employer's id, size label, country and city.
 
@@ -63,7 +63,7 @@ def fact_job_postings(
     """
     dim = companies_dim.select("company_id", "company_size_label", "country", "city")
     facts = postings.where(F.col("title").isNotNull())
-    joined = enrich_left(facts, dim, "company_name", "company_id", strict, max_broadcast_rows)
+    joined = enrich_left(facts, dim, "company_name", "company_id", strict)
     return joined.select(
         "job_id",
         "company_name",

@@ -34,7 +34,8 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
 }
 
-JSON_OPTIONS = {"multiLine": "true", "singleVariantColumn": "data"}
+# A file that cannot be read as one value fails the load; the default mode would turn it into no rows.
+JSON_OPTIONS = {"multiLine": "true", "singleVariantColumn": "data", "mode": "FAILFAST"}
 
 
 def source_glob(name: str) -> str:
