@@ -3,7 +3,8 @@ current size per company."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmarket.functions.casts import epoch_ms_to_timestamp
 from jobmarket.plans.companies import latest_snapshots
@@ -28,13 +29,29 @@ def current_postings_table(log: KeyedChangeLog, strict: bool = True) -> DataFram
     return raw.select(*typed_posting_columns(strict), epoch_ms_to_timestamp("listed_time", strict).alias("listed_time"))
 
 
+def company_size_log(spark: SparkSession, path: str) -> KeyedChangeLog:
+    """The current company size table under ``path``, keyed by ``company_id``."""
+    return KeyedChangeLog(spark, path, ["company_id"], totals=("snapshots",))
+
+
 def upsert_latest_snapshots(log: KeyedChangeLog, employee_counts: DataFrame, batch_id: int = 0) -> None:
-    """Upsert each company's latest valid snapshot into the current company size table."""
+    """Upsert each company's latest valid snapshot of a batch into the current company size table."""
     log.write(latest_snapshots(employee_counts), batch_id)
 
 
+def snapshot_order() -> Column:
+    """Which snapshot of a company is the latest; pass it to ``compact`` as well."""
+    return F.struct("time_recorded", "employee_count", "follower_count")
+
+
+def current_company_sizes(log: KeyedChangeLog) -> DataFrame:
+    """Per company, the latest snapshot over all batches, however late its batch came,
+    and the number of snapshots seen."""
+    return log.current(snapshot_order())
+
+
 def run_employee_counts_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current company sizes, written to a current-state table by an upsert and read back."""
-    log = KeyedChangeLog(spark, new_work_dir(spark, "company-sizes"), ["company_id"])
+    log = company_size_log(spark, new_work_dir(spark, "company-sizes"))
     upsert_latest_snapshots(log, Layers(spark, root).silver("employee_counts"))
-    return log.current()
+    return current_company_sizes(log)

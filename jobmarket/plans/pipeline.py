@@ -9,6 +9,8 @@ are Parquet tables written from DataFrames; the two dimensions are views.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from jobmarket.functions.labels import COMPANY_SIZE_LABELS, SIZE_UNKNOWN
 from jobmarket.plans import gold
 from jobmarket.plans.layers import Layers
 from jobmarket.schemas import SOURCES, bronze_schema
-from concurrent.futures import ThreadPoolExecutor
-
 from jobmarket.sources.sinks import (
     await_load,
     create_external_table,
@@ -86,22 +86,21 @@ def load_bronze(
         spark.catalog.refreshTable(wh.table("bronze", name))
 
 
+def write_silver(wh: Warehouse, layers: Layers, name: str, refresh: bool = False) -> DataFrame:
+    """Store one silver table by its rule, replaced or only if absent, and return it as stored."""
+    write = write_replace if refresh or name in SILVER_REPLACED else write_if_absent
+    write(layers.silver(name), wh.table("silver", name))
+    return wh.spark.table(wh.table("silver", name))
+
+
 def build_silver(spark: SparkSession, wh: Warehouse, refresh: bool = False, layers: Layers | None = None) -> None:
     """Clean bronze into silver.  Postings, benefits and employee counts are always
     replaced; the other five only when absent unless ``refresh`` replaces all eight."""
     layers = layers or wh.layers()
-
-    def write(name: str) -> None:
-        df = layers.silver(name)
-        if refresh or name in SILVER_REPLACED:
-            write_replace(df, wh.table("silver", name))
-        else:
-            write_if_absent(df, wh.table("silver", name))
-
     # The eight writes are independent Spark jobs; submitting them together
     # lets the scheduler run their tasks side by side.
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
-        list(pool.map(write, SOURCES))
+        list(pool.map(lambda name: write_silver(wh, layers, name, refresh), SOURCES))
 
 
 def dimension_view_sql(wh: Warehouse) -> dict[str, str]:
@@ -122,18 +121,35 @@ def dimension_view_sql(wh: Warehouse) -> dict[str, str]:
     }
 
 
+def publish_dimension(wh: Warehouse, name: str) -> DataFrame:
+    """Publish one dimension as a view that follows its silver table."""
+    publish_view(wh.spark, wh.table("gold", name), dimension_view_sql(wh)[name])
+    return wh.spark.table(wh.table("gold", name))
+
+
+def write_posting_fact(wh: Warehouse) -> DataFrame:
+    """Replace the posting fact from the silver postings and the company dimension."""
+    table = wh.table("gold", "fact_job_postings")
+    postings = wh.spark.table(wh.table("silver", "job_postings"))
+    write_replace(gold.fact_job_postings(postings, wh.spark.table(wh.table("gold", "dim_companies"))), table)
+    return wh.spark.table(table)
+
+
+def write_industry_fact(wh: Warehouse) -> DataFrame:
+    """Replace the bridge fact from the silver links and the stored posting fact."""
+    table = wh.table("gold", "fact_job_industries")
+    links = wh.spark.table(wh.table("silver", "job_industries"))
+    write_replace(gold.fact_job_industries(links, wh.spark.table(wh.table("gold", "fact_job_postings"))), table)
+    return wh.spark.table(table)
+
+
 def build_gold(spark: SparkSession, wh: Warehouse) -> None:
     """Publish both dimension views, then replace the posting fact, then the bridge fact."""
     wh.create_namespaces()
-    for name, sql in dimension_view_sql(wh).items():
-        publish_view(spark, wh.table("gold", name), sql)
-    postings = spark.table(wh.table("silver", "job_postings"))
-    fact = gold.fact_job_postings(postings, spark.table(wh.table("gold", "dim_companies")))
-    write_replace(fact, wh.table("gold", "fact_job_postings"))
-    bridge = gold.fact_job_industries(
-        spark.table(wh.table("silver", "job_industries")), spark.table(wh.table("gold", "fact_job_postings"))
-    )
-    write_replace(bridge, wh.table("gold", "fact_job_industries"))
+    for name in GOLD_VIEWS:
+        publish_dimension(wh, name)
+    write_posting_fact(wh)
+    write_industry_fact(wh)
 
 
 def _counts(spark: SparkSession, rows: list[tuple[list, str]]) -> DataFrame:
