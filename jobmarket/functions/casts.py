@@ -77,15 +77,15 @@ def epoch_ms_to_timestamp(c: Column | str, strict: bool = True) -> Column:
     return F.timestamp_add("MILLISECOND", millis, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
-def is_positive_or_null(c: Column | str) -> Column:
+def is_positive_or_null(c: Column | str, strict: bool = True) -> Column:
     """Keep-predicate: the text is missing or, read as a number, above zero."""
     raw = _col(c)
     return raw.isNull() | (to_double(raw) > 0)
 
 
-def is_non_negative(c: Column | str) -> Column:
+def is_non_negative(c: Column | str, strict: bool = True) -> Column:
     """Keep-predicate: the text, read as a number, is at least zero (NULL fails)."""
-    return to_double(c) >= 0
+    return to_double(c, strict) >= 0
 
 
 def json_field(data: Column | str, key: str, kind: str = "string", strict: bool = True) -> Column:

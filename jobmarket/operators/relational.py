@@ -11,6 +11,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmarket.functions.casts import is_non_negative, is_positive_or_null
+from jobmarket.functions.text import is_blank
+
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Pick, order and rename columns: ``{new_name: old_name}``."""
@@ -27,7 +30,7 @@ def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def require_non_blank(df: DataFrame, col: str) -> DataFrame:
     """Drop rows whose text is empty after trimming spaces; the text stays untrimmed."""
-    return df.where(F.trim(F.col(col)) != "")
+    return df.where(~is_blank(F.col(col)))
 
 
 def _asc(c: str) -> Column:
@@ -100,21 +103,15 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= k)
 
 
-def positive_or_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def positive_or_null(df: DataFrame, cols: Iterable[str], strict: bool = True) -> DataFrame:
     """Rows where each listed text column is missing or, read as a number, above zero."""
-    from jobmarket.functions.casts import is_positive_or_null
-
-    out = df
     for c in cols:
-        out = out.where(is_positive_or_null(c))
-    return out
+        df = df.where(is_positive_or_null(c, strict))
+    return df
 
 
-def non_negative(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def non_negative(df: DataFrame, cols: Iterable[str], strict: bool = True) -> DataFrame:
     """Rows where each listed text column, read as a number, is at least zero (NULL is dropped)."""
-    from jobmarket.functions.casts import is_non_negative
-
-    out = df
     for c in cols:
-        out = out.where(is_non_negative(c))
-    return out
+        df = df.where(is_non_negative(c, strict))
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobmarket.operators.joins import expand_matched
 from jobmarket.operators.relational import (
+    avg_by,
     count_by,
     count_nulls,
     count_rows,
@@ -37,7 +38,7 @@ def top_salaries(fact_industries: DataFrame, k: int = 10) -> DataFrame:
     The mean mixes pay periods and currencies and keeps negative values.
     """
     rows = fact_industries.where(F.col("med_salary").isNotNull())
-    means = rows.groupBy("industry_id", "job_title").agg(F.avg("med_salary").alias("avg_salary"))
+    means = avg_by(rows, ["industry_id", "job_title"], "med_salary", "avg_salary")
     return top_k(means, "avg_salary", k, ["industry_id", "job_title"])
 
 

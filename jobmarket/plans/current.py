@@ -10,7 +10,7 @@ from jobmarket.functions.casts import epoch_ms_to_timestamp
 from jobmarket.plans.companies import latest_snapshots
 from jobmarket.plans.layers import Layers
 from jobmarket.plans.quality import best_raw_versions, version_order
-from jobmarket.plans.silver import posting_keep_rule, typed_posting_columns
+from jobmarket.plans.silver import kept_postings, typed_posting_columns
 from jobmarket.session import new_work_dir
 from jobmarket.sources.changelog import KeyedChangeLog
 
@@ -19,7 +19,7 @@ def merge_posting_batch(log: KeyedChangeLog, raw_batch: DataFrame, batch_id: int
     """Upsert one batch of raw postings: clean it, keep each job id's greatest version
     of the batch, and record it as the batch's changes.  Replaying a batch id
     replaces its changes, so a replay changes nothing."""
-    log.write(best_raw_versions(raw_batch.where(posting_keep_rule(strict)), strict), batch_id)
+    log.write(best_raw_versions(kept_postings(raw_batch, strict), strict), batch_id)
 
 
 def current_postings_table(log: KeyedChangeLog, strict: bool = True) -> DataFrame:

@@ -19,7 +19,7 @@ from jobmarket.functions.text import fold_text, us_state, words
 from jobmarket.operators.relational import sort_desc, top_k, top_k_per_group
 from jobmarket.operators.trimming import sigma_trim
 from jobmarket.plans.layers import Layers
-from jobmarket.plans.silver import posting_keep_rule
+from jobmarket.plans.silver import kept_postings
 
 
 def _point() -> Column:
@@ -181,7 +181,7 @@ def description_length_by_work_type(postings: DataFrame) -> DataFrame:
 
 def time_to_close_by_work_type(raw_postings: DataFrame, strict: bool = True) -> DataFrame:
     """Days between listing and closing of closed postings, per work type."""
-    closed = raw_postings.where(posting_keep_rule(strict)).where(
+    closed = kept_postings(raw_postings, strict).where(
         F.col("closed_time").isNotNull() & F.col("listed_time").isNotNull()
     )
     days = (to_double("closed_time", strict) - to_double("listed_time", strict)) / F.lit(86_400_000.0)

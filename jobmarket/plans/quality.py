@@ -9,7 +9,7 @@ from jobmarket.functions.casts import decode_flag, epoch_ms_to_timestamp, to_boo
 from jobmarket.functions.cache import per_context
 from jobmarket.functions.text import is_blank
 from jobmarket.plans.layers import Layers
-from jobmarket.plans.silver import posting_keep_rule, typed_posting_columns
+from jobmarket.plans.silver import kept_postings, typed_posting_columns
 from jobmarket.schemas import CSV_COLUMNS, SOURCES
 from jobmarket.session import new_work_dir
 
@@ -112,32 +112,23 @@ def orphan_job_references(layers: Layers, strict: bool = True) -> DataFrame:
     return out
 
 
-def _nulls_low(c: Column) -> list[Column]:
-    """Sort key pieces that rank NULL below every value."""
-    return [c.isNotNull(), c]
-
-
 @per_context
 def version_order(strict: bool = True) -> Column:
     """Total order of raw versions of one posting: greatest listed_time, then views,
     then applies (as numbers, NULL lowest), then the 27 raw fields as text."""
-    fields = []
-    for name in ["listed_time", "views", "applies"]:
-        fields += _nulls_low(to_double(name, strict))
-    for name in CSV_COLUMNS["job_postings"]:
-        fields += _nulls_low(F.col(name))
-    return F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
+    numbers = [to_double(name, strict).alias(f"{name}_number") for name in ["listed_time", "views", "applies"]]
+    return F.struct(*numbers, *CSV_COLUMNS["job_postings"])
 
 
 def best_raw_versions(raw_postings: DataFrame, strict: bool = True, with_copies: bool = False) -> DataFrame:
     """Per job id, its greatest raw version in ``version_order`` (27 raw columns), and
     optionally its number of rows as ``copies``."""
-    raw = F.struct(*[F.col(c) for c in CSV_COLUMNS["job_postings"]])
-    aggs = [F.max_by(raw, version_order(strict)).alias("_v")]
+    # The order ends with all raw fields, so its greatest value holds the version itself.
+    aggs = [F.max(version_order(strict)).alias("_v")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
     best = raw_postings.groupBy("job_id").agg(*aggs)
-    return best.select(*(["copies"] if with_copies else []), "_v.*")
+    return best.select(*(["copies"] if with_copies else []), *[f"_v.{c}" for c in CSV_COLUMNS["job_postings"]])
 
 
 def latest_versions(raw_postings: DataFrame, strict: bool = True, with_copies: bool = True) -> DataFrame:
@@ -147,7 +138,7 @@ def latest_versions(raw_postings: DataFrame, strict: bool = True, with_copies: b
     ``max_by`` is a partial aggregate, so even a job id repeated in a third
     of all rows is reduced map-side before the shuffle.
     """
-    flat = best_raw_versions(raw_postings.where(posting_keep_rule(strict)), strict, with_copies=True)
+    flat = best_raw_versions(kept_postings(raw_postings, strict), strict, with_copies=True)
     cols = typed_posting_columns(strict) + [epoch_ms_to_timestamp("listed_time", strict).alias("listed_time")]
     if with_copies:
         cols.append(F.col("copies"))

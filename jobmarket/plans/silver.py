@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from jobmarket.functions.casts import (
     decode_flag,
     epoch_ms_to_timestamp,
-    is_non_negative,
     json_field,
     to_boolean,
     to_double,
     to_integer,
 )
 from jobmarket.functions.cache import per_context
-from jobmarket.functions.text import is_blank
+from jobmarket.operators.relational import (
+    non_negative,
+    positive_or_null,
+    project_rename,
+    require_non_blank,
+    require_not_null,
+)
 
 SILVER_POSTING_COLUMNS = [
     "job_id", "company_name", "title", "description", "max_salary", "med_salary", "min_salary",
@@ -32,18 +37,10 @@ SILVER_POSTING_COLUMNS = [
 ]
 
 
-@per_context
-def posting_keep_rule(strict: bool = True) -> Column:
-    """The silver rule for raw postings, as one predicate on the raw text."""
-    c = F.col
-    return (
-        c("job_id").isNotNull()
-        & c("title").isNotNull()
-        & c("company_name").isNotNull()
-        & ~is_blank(c("title"))
-        & (c("min_salary").isNull() | (to_double("min_salary", strict) > 0))
-        & (c("max_salary").isNull() | (to_double("max_salary", strict) > 0))
-    )
+def kept_postings(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Raw postings that silver keeps: with an id, a company and a title, and no pay of zero or less."""
+    named = require_non_blank(require_not_null(raw, ["job_id", "title", "company_name"]), "title")
+    return positive_or_null(named, ["min_salary", "max_salary"], strict)
 
 
 @per_context
@@ -74,7 +71,7 @@ def typed_posting_columns(strict: bool = True) -> list[Column]:
 
 
 def silver_job_postings(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    return bronze.where(posting_keep_rule(strict)).select(*typed_posting_columns(strict))
+    return kept_postings(bronze, strict).select(*typed_posting_columns(strict))
 
 
 @per_context
@@ -87,28 +84,26 @@ def _benefit_columns(strict: bool) -> list[Column]:
 
 
 def silver_benefits(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    return bronze.where(F.col("type").isNotNull()).select(*_benefit_columns(strict))
+    return require_not_null(bronze, ["type"]).select(*_benefit_columns(strict))
 
 
 @per_context
-def _snapshot_rule_and_columns(strict: bool) -> tuple[Column, list[Column]]:
-    rule = is_non_negative("employee_count") & is_non_negative("follower_count")
-    cols = [
+def _snapshot_columns(strict: bool) -> list[Column]:
+    return [
         F.col("company_id"),
         to_integer("employee_count", strict).alias("employee_count"),
         to_integer("follower_count", strict).alias("follower_count"),
         epoch_ms_to_timestamp("time_recorded", strict).alias("time_recorded"),
     ]
-    return rule, cols
 
 
 def silver_employee_counts(bronze: DataFrame, strict: bool = True) -> DataFrame:
-    rule, cols = _snapshot_rule_and_columns(strict)
-    return bronze.where(rule).select(*cols)
+    counted = non_negative(bronze, ["employee_count", "follower_count"], strict)
+    return counted.select(*_snapshot_columns(strict))
 
 
 def silver_job_skills(bronze: DataFrame) -> DataFrame:
-    return bronze.select("job_id", "skill_abr")
+    return project_rename(bronze, {"job_id": "job_id", "skill_abr": "skill_abr"})
 
 
 @per_context

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 # Settings that every job relies on: ANSI casts fail loudly on bad text,
 # adaptive execution re-plans joins and splits skewed partitions at run time,
 # and time arithmetic never depends on the machine's zone.  Broadcasts chosen
-# from file-size estimates are off; a join side is broadcast either after an
-# explicit row-count check or by adaptive execution from its measured size.
+# from file-size estimates are off; a join side is broadcast only by adaptive
+# execution, from its measured size.
 DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
@@ -43,12 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     A cluster names a folder every executor can reach; jobs keep their
     checkpoints, stream state and stored tables under it.  Only when the
-    setting is absent (a local run or a test) is a fresh local folder made.
+    setting is absent in a local session is a fresh local folder made; on a
+    cluster that is an error, as executors could not share the folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="jobmarket-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -57,9 +57,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_csv_raw(spark: SparkSession, path: str, columns: list[str], glob: str | None = None) -> DataFrame:
-    """CSV files read by position into ``columns``, all text; one header line skipped per file."""
-    reader = spark.read.schema(text_schema(columns)).options(**CSV_OPTIONS)
+def read_csv_raw(spark: SparkSession, path: str, columns: list[str], glob: str | None = None,
+                 multi_line: bool = True) -> DataFrame:
+    """CSV files read by position into ``columns``, all text; one header line skipped per file.
+
+    Without ``multi_line`` no field may hold a line break, and a large file is read by many tasks.
+    """
+    reader = spark.read.schema(text_schema(columns)).options(**{**CSV_OPTIONS, "multiLine": str(multi_line).lower()})
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.csv(path)
