@@ -17,6 +17,7 @@ from jobmarket.plans import (
     quality,
     relations,
     skills,
+    stock,
     text_mining,
 )
 
@@ -30,4 +31,5 @@ def _collect(*modules) -> dict:
     return jobs
 
 
-JOBS = _collect(analyses, companies, current, layer_jobs, pay_model, postings, quality, relations, skills, text_mining)
+JOBS = _collect(analyses, companies, current, layer_jobs, pay_model, postings, quality, relations, skills,
+                stock, text_mining)
