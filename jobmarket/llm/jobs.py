@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each applies one operator to a whole table under ``root``.
 
 ``root`` is a folder of Parquet tables: ``documents(doc_id, text, lang, source)``,
-``labels(doc_id, toxic)`` and ``embeddings(vec_id, embedding)``.
+``labels(doc_id, toxic)``, ``embeddings(vec_id, embedding)`` and ``benchmark(item_id, text)``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm.language import fit_language, language_of
+from jobmarket.llm.lexical import index_documents, search
 from jobmarket.llm.lines import drop_repeated_lines
 from jobmarket.llm.mixing import mix_sources
 from jobmarket.llm.neighbours import nearest_neighbours
@@ -108,3 +109,8 @@ def identify_language(spark: SparkSession, root: str) -> DataFrame:
     model = fit_language(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("p")).select(
         "doc_id", "held_out", "p.*")
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, to find leaked test questions."""
+    return search(index_documents(read(spark, root, "documents")), read(spark, root, "benchmark"))
