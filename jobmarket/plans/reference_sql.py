@@ -654,6 +654,57 @@ REFERENCE_SQL.update({
     "build_gold": BUILD_GOLD,
 })
 
+_CURRENT = ("current_postings", DEDUPE_POSTINGS)
+_CURRENT_PAY = ("current_pay", f"""
+SELECT job_id, {_int('company_name')} AS company_id, formatted_work_type, formatted_experience_level,
+       CASE WHEN currency = 'USD' THEN {_ANNUAL} END AS annual
+FROM (SELECT *, {_POINT} AS point FROM current_postings)
+""")
+_FIRMS = ("firms", f"""
+SELECT company_id, coalesce(name, 'Unknown') AS company_name, {_SIZE_LABEL} AS company_size_label
+FROM (SELECT company_id, min(company_name) AS name, max(company_size) AS company_size FROM silver_companies
+      WHERE company_id IS NOT NULL GROUP BY company_id)
+""")
+
+POSTING_CUBE = _with(_CURRENT, _CURRENT_PAY, _SC, _SCI, _FIRMS, body="""
+, placed AS (
+  SELECT p.*, f.company_size_label, i.industry
+  FROM current_pay p LEFT JOIN firms f USING (company_id)
+  LEFT JOIN (SELECT DISTINCT company_id, industry FROM silver_company_industries WHERE industry IS NOT NULL) i USING (company_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(industry) = 0 THEN 'industry' END,
+                 CASE WHEN grouping(company_size_label) = 0 THEN 'company_size_label' END,
+                 CASE WHEN grouping(formatted_work_type) = 0 THEN 'formatted_work_type' END,
+                 CASE WHEN grouping(formatted_experience_level) = 0 THEN 'formatted_experience_level' END) AS grouped_by,
+       industry, company_size_label, formatted_work_type, formatted_experience_level,
+       count(DISTINCT job_id) AS postings,
+       list_avg(list_transform(list(DISTINCT {'job': job_id, 'annual': annual}), lambda x: x.annual)) AS mean_annual_pay
+FROM placed GROUP BY CUBE (industry, company_size_label, formatted_work_type, formatted_experience_level)
+""".lstrip())
+
+COMPANY_PROFILES = _with(_CURRENT, _CURRENT_PAY, _SC, _SCI, _SCS, _SJS, _SB, _FIRMS, (
+    "sizes", EMPLOYEE_COUNTS_LATEST), (
+    "skills", """
+SELECT company_id, list(skill_abr ORDER BY n DESC, skill_abr) AS skills FROM (
+  SELECT company_id, skill_abr, count(DISTINCT job_id) AS n FROM current_pay JOIN silver_job_skills USING (job_id)
+  WHERE skill_abr IS NOT NULL GROUP BY ALL) GROUP BY company_id"""), (
+    "offered", """
+SELECT company_id, list(benefit_type ORDER BY n DESC, benefit_type) AS benefits FROM (
+  SELECT company_id, benefit_type, count(DISTINCT job_id) AS n FROM current_pay JOIN silver_benefits USING (job_id)
+  GROUP BY ALL) GROUP BY company_id"""), body=f"""
+SELECT f.company_id, company_name, company_size_label, employee_count,
+       coalesce((SELECT list(DISTINCT industry ORDER BY industry) FROM silver_company_industries i
+                 WHERE i.company_id = f.company_id AND industry IS NOT NULL), []) AS industries,
+       coalesce((SELECT list(DISTINCT {_fold('speciality')} ORDER BY {_fold('speciality')}) FROM silver_company_specialities i
+                 WHERE i.company_id = f.company_id AND speciality IS NOT NULL), []) AS specialities,
+       (SELECT count(*) FROM current_pay p WHERE p.company_id = f.company_id) AS postings,
+       (SELECT avg(annual) FROM current_pay p WHERE p.company_id = f.company_id) AS mean_annual_pay,
+       coalesce(skills, []) AS skills, coalesce(benefits, []) AS benefits
+FROM firms f LEFT JOIN sizes USING (company_id) LEFT JOIN skills USING (company_id) LEFT JOIN offered USING (company_id)
+""")
+
+REFERENCE_SQL.update({"posting_cube": POSTING_CUBE, "company_profiles": COMPANY_PROFILES})
+
 APPROX_TOP_SKILLS = _with(_SJS, body="""
 SELECT skill_abr, count(*) AS rows_estimate FROM silver_job_skills WHERE skill_abr IS NOT NULL
 GROUP BY skill_abr HAVING count(*) >= 0.05 * (SELECT count(*) FROM silver_job_skills WHERE skill_abr IS NOT NULL)

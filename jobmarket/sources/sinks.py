@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmarket.schemas import CSV_COLUMNS, bronze_schema
@@ -9,13 +11,31 @@ from jobmarket.sources.files import CSV_OPTIONS, JSON_OPTIONS, explode_json_arra
 
 
 def write_replace(df: DataFrame, table: str) -> None:
-    """Store a query result as ``table``, replacing any previous content."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    """Store a query result as ``table``, replacing any previous content.
+
+    The result is written to a new folder beside the old one, and the table
+    turns to it only when it is complete: a failed write changes nothing, and
+    a query may read the table that it replaces.  Old folders stay, as
+    readers may still use them.
+    """
+    spark = df.sparkSession
+    schema, name = table.rsplit(".", 1) if "." in table else (spark.catalog.currentDatabase(), table)
+    path = f"{spark.catalog.getDatabase(schema).locationUri.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        old = spark.table(table).schema.simpleString()
+        if spark.catalog.getTable(table).tableType == "EXTERNAL" and old == df.schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
 
 
 def write_if_absent(df: DataFrame, table: str) -> None:
     """Store a query result as ``table`` only when no such table exists yet."""
-    df.write.mode("ignore").format("parquet").saveAsTable(table)
+    if not df.sparkSession.catalog.tableExists(table):
+        write_replace(df, table)
 
 
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
