@@ -54,19 +54,20 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     sizes = read(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
     # Sizes are read twice, for the totals and for the mix, but the texts only once.
     mixed = mix_sources(reliable_checkpoint(sizes))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
 
 
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document, as counts, a digest of the certain spans, and all spans."""
     docs = read(spark, root, "documents")
-    return docs.select("doc_id", secret_report(F.col("text"), fit_secrets(docs)).alias("r")).select("doc_id", "r.*")
+    return docs.select("doc_id", secret_report(F.col("text"), fit_secrets(docs)).alias("r")).select(
+        "doc_id", "r.n_assign", "r.n_access", "r.n_hex", "r.base_sha256", "r.spans", "r.n_learned")
 
 
 def check_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     judged = judge_quality(read(spark, root, "documents").select("doc_id", "text", "lang", "source"))
-    return judged.select("doc_id", *COUNTS, "base_failed", "distance", "kept")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -21,11 +21,16 @@ from jobmarket.operators.relational import top_k_per_group
 
 WINDOW = 256
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")
 # Windows scored at a time; a longer text is scored in several goes.
 BLOCK = 4096
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs for numbers, such as fractions and Roman numerals, are none."""
+    return any(m[0].isalpha() for m in WORD_SIGN.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -46,7 +51,7 @@ class LanguageModel:
             parts.clear()
             owners.clear()
 
-        known = [bool(self.languages and text and LETTER.search(text)) for text in texts]
+        known = [bool(self.languages and text and has_letter(text)) for text in texts]
         waiting = 0
         for i, text in enumerate(texts):
             if not known[i]:
@@ -109,7 +114,7 @@ def fit_language(docs: DataFrame, max_texts_per_language: int = 800) -> Language
     drawn = top_k_per_group(usable.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id", F.lit(2)), F.col("doc_id")],
                             max_texts_per_language, salt_col="doc_id")
     rows = usable.select("doc_id", "text", "lang").join(F.broadcast(drawn.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
-    rows = sorted((r.doc_id, r.lang, r.text) for r in rows.collect() if LETTER.search(r.text))
+    rows = sorted((r.doc_id, r.lang, r.text) for r in rows.collect() if has_letter(r.text))
     return train([r[2] for r in rows], [r[1] for r in rows])
 
 

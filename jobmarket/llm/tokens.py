@@ -7,11 +7,15 @@ import json
 from array import array
 from collections.abc import Callable
 
+import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_RUN = regex.compile(r"\s{100000}|[^\s\p{L}\p{N}]{100000}|\p{L}{100000}|\p{N}{100000}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a vocabulary file: printable ones for themselves."""
@@ -24,17 +28,26 @@ def _byte_letters() -> dict[str, int]:
 def encoder(path: str) -> Callable[[str], array]:
     """Function from a text to its ids, for a vocabulary file in the JSON format of ``tokenizers``.
 
-    The ids are those of that library; they are computed with ``tiktoken``,
-    which is about ten times as fast.  It merges in the order of the ids, so
-    the file's merges must be in that order too.
+    The ids are those of that library, the file's added tokens included; they
+    are computed with ``tiktoken``, which is about ten times as fast.  It
+    merges in the order of the ids, so the file's merges must be in that
+    order too.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     letters, vocab = _byte_letters(), spec["model"]["vocab"]
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     merges = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in spec["model"]["merges"]]
     if merges != sorted(merges):
         raise ValueError(f"{path}: merges are not in the order of their ids")
-    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in special}
-    encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: array("I", encode(text))
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}
+    fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    whole = Tokenizer.from_file(path)
+
+    def encode(text: str) -> array:
+        # The fast encoder's pattern runs out of stack on very long runs of white space or of one kind of sign.
+        if LONG_RUN.search(text):
+            return array("I", whole.encode(text, add_special_tokens=False).ids)
+        return array("I", fast.encode(text, allowed_special="all"))
+
+    return encode
