@@ -71,16 +71,17 @@ def epoch_ms_to_timestamp(c: Column | str, strict: bool = True) -> Column:
     were written in seconds therefore land in January 1970, on purpose.  A
     value beyond the year 9999 fails the job, or gives NULL when not strict.
     """
-    millis = to_integer(c, strict)
-    if not strict:
-        millis = F.when(F.abs(millis.cast("decimal(20,0)")) <= LAST_EPOCH_MS, millis)
+    whole = to_integer(c, strict)
+    in_range = F.when(F.abs(whole.cast("decimal(20,0)")) <= LAST_EPOCH_MS, whole)
+    millis = _checked(_col(c), in_range, "a time", strict)
     return F.timestamp_add("MILLISECOND", millis, F.lit(EPOCH_TEXT).cast("timestamp_ntz"))
 
 
 def is_positive_or_null(c: Column | str, strict: bool = True) -> Column:
-    """Keep-predicate: the text is missing or, read as a number, above zero."""
-    raw = _col(c)
-    return raw.isNull() | (to_double(raw) > 0)
+    """Keep-predicate: the text is missing or, read as a number, above zero.  When not strict, unreadable
+    text counts as missing, as silver turns it into NULL."""
+    value = to_double(c, strict)
+    return value.isNull() | (value > 0)
 
 
 def is_non_negative(c: Column | str, strict: bool = True) -> Column:
