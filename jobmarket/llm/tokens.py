@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 # How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-LONG_RUN = regex.compile(r"\s{100000}|[^\s\p{L}\p{N}]{100000}|\p{L}{100000}|\p{N}{100000}")
+LONG = 100_000
+LONG_RUN = regex.compile("|".join(f"{kind}{{{LONG}}}" for kind in (r"\s", r"[^\s\p{L}\p{N}]", r"\p{L}", r"\p{N}")))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -42,12 +43,14 @@ def encoder(path: str) -> Callable[[str], array]:
         raise ValueError(f"{path}: merges are not in the order of their ids")
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items() if token not in added}
     fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    whole = Tokenizer.from_file(path)
+    whole = functools.cache(lambda: Tokenizer.from_file(path))
 
     def encode(text: str) -> array:
         # The fast encoder's pattern runs out of stack on very long runs of white space or of one kind of sign.
-        if LONG_RUN.search(text):
-            return array("I", whole.encode(text, add_special_tokens=False).ids)
-        return array("I", fast.encode(text, allowed_special="all"))
+        if len(text) >= LONG and LONG_RUN.search(text):
+            return array("I", whole().encode(text, add_special_tokens=False).ids)
+        if any(token in text for token in added):
+            return array("I", fast.encode(text, allowed_special="all"))
+        return array("I", fast.encode_ordinary(text))
 
     return encode
