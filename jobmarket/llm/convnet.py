@@ -1,7 +1,7 @@
 """A small convolutional network over bytes, in numpy.
 
-Bytes are embedded, filters of several even widths slide over a window of
-fixed length two bytes at a time, each filter keeps its largest response, and
+Bytes are embedded, filters of several widths slide over a window of fixed
+length byte by byte, each filter keeps its largest response, and
 a softmax reads those maxima.  Byte 0 is padding and embeds as zeros.
 """
 
@@ -10,9 +10,6 @@ from __future__ import annotations
 import numpy as np
 
 
-STRIDE = 2
-
-
 def softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(-1, keepdims=True))
     return e / e.sum(-1, keepdims=True)
@@ -53,7 +50,7 @@ class ByteConvNet:
         pooled = []
         for width, kernel in zip(self.widths, self.kernels):
             best = None
-            for p in range(0, width, STRIDE):
+            for p in range(width):
                 m = (length - p) // width
                 response = largest(x[:, p : p + m * width].reshape(n, m, width * self.dim) @ kernel)
                 best = response if best is None else np.maximum(best, response)
@@ -85,7 +82,7 @@ class ByteConvNet:
         n, length, _ = x.shape
         patches, pooled = [], []
         for width, kernel in zip(self.widths, self.kernels):
-            wide = np.concatenate([x[:, i : length - width + 1 + i : STRIDE] for i in range(width)], 2)
+            wide = np.concatenate([x[:, i : length - width + 1 + i] for i in range(width)], 2)
             response = wide @ kernel
             at = response.argmax(1)
             patches.append((at, wide[np.arange(n)[:, None], at]))
@@ -102,7 +99,7 @@ class ByteConvNet:
             g = back[:, k * self.filters : (k + 1) * self.filters]
             kernels.append(np.einsum("nf,nfk->kf", g, patch))
             by_byte = (g[:, :, None] * kernel.T).reshape(n, self.filters, width, self.dim)
-            read = windows[np.arange(n)[:, None, None], STRIDE * at[:, :, None] + np.arange(width)]
+            read = windows[np.arange(n)[:, None, None], at[:, :, None] + np.arange(width)]
             np.add.at(embedding, read, by_byte)
         embedding[0] = 0
         return [embedding, active.T @ error, error.sum(0), *kernels]

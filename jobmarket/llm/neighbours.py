@@ -105,8 +105,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     asked = rows.where("asks").select("vector").distinct().withColumn("key", F.monotonically_increasing_id())
     asked = stored(asked, "queries")
     asking = to_blocks(asked.select(F.array("key").alias("ids"), "vector"), 1)
-    # Every block of queries goes to each group of candidate blocks.
-    groups = max(1, candidates.count())
+    # Every block of queries goes to each group of candidate blocks; a few groups keep each core busy.
+    groups = max(1, min(candidates.count(), 4 * vectors.sparkSession.sparkContext.defaultParallelism))
     dealt = candidates.select("dim", F.pmod(F.xxhash64("ids"), F.lit(groups)).alias("g"), F.col("ids").alias("c_ids"), F.col("vectors").alias("c"))
     copied = asking.withColumn("g", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 

@@ -9,6 +9,8 @@ A document too far from the centre, by Mahalanobis distance, is rejected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,36 +111,49 @@ def _distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return out.select(*rows.columns, sum((F.col(f"z{i}") ** 2 for i in range(D)), F.lit(0.0)).alias("d2"))
 
 
-def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> DataFrame:
+def robust_estimates(rows: DataFrame, share: float = 0.75, least_gain: float = 1e-3) -> DataFrame:
     """Minimum-covariance-determinant estimate of every group of ``rows(lang, source, x0, ...)``.
 
     Starts from the documents nearest to the group's medians.  Each step keeps
     the ``share`` of documents nearest to the last centre and estimates anew,
-    which never increases the covariance's determinant.  ``scale`` makes the
-    median distance what it is for normal data.
+    as long as that lowers the logarithm of some group's determinant by
+    ``least_gain``.  ``scale`` makes the median distance what it is for normal data.
     """
     medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(X)])
     near = _with_group(rows, medians)
     near = near.select(*rows.columns, sum((F.abs(F.col(f"x{i}") - F.col(f"m{i}")) for i in range(D)), F.lit(0.0)).alias("d2"))
-    for step in range(steps + 1):
+    groups, gain = None, math.inf
+    while gain >= least_gain:
         cut = near.groupBy(*GROUP).agg(F.percentile_approx("d2", share, 1000).alias("cut"))
-        groups = reliable_checkpoint(_spread(_with_group(near, cut).where("d2 <= cut")))
-        near = _distance(rows, groups)
+        found = _spread(_with_group(near, cut).where("d2 <= cut"))
+        found = found.select(*GROUP, F.struct(*[c for c in found.columns if c not in GROUP]).alias("at"),
+                             sum((2 * F.log(f"l{i}{i}") for i in range(D)), F.lit(0.0)).alias("determinant"))
+        # Of each group's estimates the one with the lowest determinant stays.
+        tried = found if groups is None else groups.select(*found.columns).unionByName(found)
+        fallen = F.lit(math.inf) if groups is None else F.max("determinant") - F.min("determinant")
+        groups = reliable_checkpoint(tried.groupBy(*GROUP).agg(
+            F.min_by("at", "determinant").alias("at"), F.min("determinant").alias("determinant"), fallen.alias("gain")))
+        gain = groups.agg(F.max("gain")).first()[0] or 0.0
+        near = _distance(rows, groups.select(*GROUP, "at.*"))
     middle = near.groupBy(*GROUP).agg((F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    return _with_group(groups, middle)
+    return _with_group(groups.select(*GROUP, "at.*"), middle)
 
 
 def judge_quality(docs: DataFrame, cutoff: float = 60.0) -> DataFrame:
     """``docs(text, lang, source, ...)`` with COUNTS, ``base_failed``, ``distance`` and ``kept`` added.
 
     ``kept`` is false for a document that fails the limits or whose squared
-    Mahalanobis distance exceeds ``cutoff``.  The estimates use the documents
-    that pass the limits.  The result is read from a checkpoint, so texts are
-    counted once.  Columns named like the added ones are replaced.
+    Mahalanobis distance exceeds ``cutoff``; one exactly there is kept.  The
+    estimates use the documents that pass the limits, repeated rows each time.
+    The result is read from a checkpoint, so texts are counted once, and has
+    no ``text``.  Columns named like the added ones are replaced.
     """
-    added = [*COUNTS, "base_failed", "distance", "kept", "d2", *X]
-    counted = text_counts(docs.drop(*added)).withColumn("base_failed", fails_limits())
-    return judge_counts(reliable_checkpoint(counted.drop("text")), cutoff)
+    added = [*COUNTS, "base_failed", "distance", "kept"]
+    # Other columns travel in one, so that their names never meet those used here.
+    others = F.struct(*[c for c in docs.columns if c not in ("text", *added)]).alias("row")
+    counted = text_counts(docs.select("text", *GROUP, others)).withColumn("base_failed", fails_limits())
+    judged = judge_counts(reliable_checkpoint(counted.drop("text")), cutoff)
+    return judged.select("row.*", *added)
 
 
 def judge_counts(counted: DataFrame, cutoff: float = 60.0) -> DataFrame:

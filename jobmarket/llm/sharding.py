@@ -59,9 +59,9 @@ def assign_shards(docs: DataFrame, group: Column, size: Column, shards: int = 16
     a range.  Null groups are a group; columns named like the added ones are
     replaced.
     """
-    kept = docs.withColumn("_size", size).withColumn("_group", group).drop("size", "shard", "slot")
-    rows = kept.withColumn("size", F.coalesce("_size", F.lit(0)).cast("long")).withColumn(
-        "group_key", F.xxhash64("_group", F.lit(5))).withColumn("own_key", F.xxhash64("doc_id", F.lit(6))).drop("_size", "_group")
+    others = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    rows = docs.select(F.struct(*others).alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+                       F.xxhash64(group, F.lit(5)).alias("group_key"), F.xxhash64("doc_id", F.lit(6)).alias("own_key"))
     rows = stored(rows, "records")
     total = rows.agg(F.sum("size")).first()[0] or 0
     ranges = shards * RANGES_PER_SHARD
@@ -90,9 +90,9 @@ def assign_shards(docs: DataFrame, group: Column, size: Column, shards: int = 16
         placed.append((r, p, shard, filled[shard]))
         filled[shard] += n
     table = docs.sparkSession.createDataFrame(placed, "_range int, _part int, shard int, _first long")
-    order = Window.partitionBy("_range", "_part").orderBy("group_key", "own_key", "doc_id")
+    order = Window.partitionBy("_range", "_part").orderBy("group_key", "own_key", "row.doc_id")
     slots = divided.join(F.broadcast(table), ["_range", "_part"]).withColumn("slot", F.col("_first") + F.row_number().over(order) - 1)
-    return slots.drop("_range", "_part", "_first", "group_key", "own_key")
+    return slots.select("row.*", "size", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

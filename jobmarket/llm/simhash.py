@@ -164,6 +164,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4)
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """The document of each near-duplicate group that names it, with all columns of ``docs``."""
-    names = group_near_duplicates(docs, shingle, most_bits).select(F.col("component_id").alias("_name")).distinct()
-    return docs.join(names, docs["doc_id"].eqNullSafe(F.col("_name")), "left_semi")
+    """The document of each near-duplicate group that names it, with all columns of ``docs``.
+
+    Rows that repeat both id and text are one document, and one of them stays.
+    """
+    groups = group_near_duplicates(docs, shingle, most_bits)
+    named = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_name")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    named = reliable_checkpoint(named)
+    same = docs["doc_id"].eqNullSafe(F.col("_name"))
+    # Only documents whose id repeats are compared with each other.
+    repeated = docs.join(named.where("_rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(named.where("_rows = 1"), same, "left_semi").unionByName(repeated)

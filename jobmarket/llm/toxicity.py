@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 PASSAGE_WORDS = 8
-# Texts are scanned together up to this many characters, longer ones in pieces.
+# Texts are scanned together up to this many characters, longer ones in pieces that end between words.
 PIECE = 1 << 17
 
 _LOWER: list[np.ndarray] = []
@@ -102,6 +102,19 @@ def split_many(texts: list[str]) -> Passages:
         np.concatenate([p.texts for p in parts]))
 
 
+def pieces_of(text: str) -> Iterator[str]:
+    """The text in pieces of at most PIECE characters.  Only a word longer than that is cut itself."""
+    at = 0
+    while len(text) - at > PIECE:
+        end = at + PIECE
+        while end > at and text[end - 1].isalnum():
+            end -= 1
+        end = end if end > at else at + PIECE
+        yield text[at:end]
+        at = end
+    yield text[at:]
+
+
 @dataclass
 class ToxicityModel:
     """``weights``: the softmax's log-odds of toxic for each n-gram vector; ``bias``: of none."""
@@ -123,10 +136,10 @@ class ToxicityModel:
 
         waiting = 0
         for i, text in enumerate(texts):
-            for at in range(0, len(text or ""), PIECE):
-                pieces.append(text[at : at + PIECE])
+            for piece in pieces_of(text or ""):
+                pieces.append(piece)
                 owners.append(i)
-                waiting += len(pieces[-1])
+                waiting += len(piece)
                 if waiting >= PIECE:
                     flush()
                     waiting = 0
