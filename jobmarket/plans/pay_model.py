@@ -11,6 +11,8 @@ stages; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -23,6 +25,8 @@ from jobmarket.functions.text import us_state, words
 from jobmarket.plans.layers import Layers
 from jobmarket.session import reliable_checkpoint
 
+log = logging.getLogger(__name__)
+
 CATEGORICAL = ["formatted_experience_level", "state", "formatted_work_type"]
 EMPLOYER_CATEGORICAL = ["company_size"]
 
@@ -108,9 +112,13 @@ def salary_predictions(postings: DataFrame, skills: DataFrame, strict: bool = Tr
     """Held-out postings with actual and predicted yearly pay, and unpriced postings
     with a prediction.  One row per job id.  With ``employers`` the model also
     uses the employer's size and industries."""
-    rows = reliable_checkpoint(model_rows(postings, skills, strict, employers))
+    return predict_pay(reliable_checkpoint(model_rows(postings, skills, strict, employers)), employers is not None)
+
+
+def predict_pay(rows: DataFrame, with_employer: bool = False) -> DataFrame:
+    """``salary_predictions`` of stored ``model_rows``."""
     train = rows.where(F.col("label").isNotNull() & ~F.col("held_out")).withColumn("log_label", F.log("label"))
-    fitted = pay_pipeline(with_employer=employers is not None).fit(train)
+    fitted = pay_pipeline(with_employer=with_employer).fit(train)
     unpriced_jobs = rows.groupBy("job_id").agg(F.max(F.col("has_salary").cast("int")).alias("_any")).where(
         F.col("_any") == 0
     ).select("job_id")
@@ -125,24 +133,23 @@ def salary_predictions(postings: DataFrame, skills: DataFrame, strict: bool = Tr
     return holdout.unionByName(unpriced)
 
 
-def salary_model_report(postings: DataFrame, skills: DataFrame, strict: bool = True) -> DataFrame:
-    """Holdout error of the model against always predicting the median training label:
+def holdout_report(rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Holdout error of ``predictions`` against always predicting the median training label of ``rows``:
     median relative error of each, and the row counts."""
-    rows = model_rows(postings, skills, strict)
     train = rows.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    median_label = train.agg(F.percentile_approx("label", 0.5, 10_000)).first()[0]
-    err = salary_predictions(postings, skills, strict).where(F.col("split") == "holdout").withColumn(
-        "m", F.lit(median_label)
-    )
-    return err.agg(
+    median_label, train_rows = train.agg(F.percentile_approx("label", 0.5, 10_000), F.count(F.lit(1))).first()
+    off = lambda guess: F.percentile_approx(F.abs(guess - F.col("actual")) / F.col("actual"), 0.5, 10_000)
+    return predictions.where(F.col("split") == "holdout").agg(
         F.count(F.lit(1)).alias("holdout_jobs"),
-        F.percentile_approx(F.abs(F.col("predicted") - F.col("actual")) / F.col("actual"), 0.5, 10_000).alias(
-            "model_median_relative_error"
-        ),
-        F.percentile_approx(F.abs(F.col("m") - F.col("actual")) / F.col("actual"), 0.5, 10_000).alias(
-            "baseline_median_relative_error"
-        ),
-    ).withColumn("train_rows", F.lit(train.count()))
+        off(F.col("predicted")).alias("model_median_relative_error"),
+        off(F.lit(median_label).cast("double")).alias("baseline_median_relative_error"),
+    ).withColumn("train_rows", F.lit(train_rows))
+
+
+def salary_model_report(postings: DataFrame, skills: DataFrame, strict: bool = True) -> DataFrame:
+    """``holdout_report`` of the pay model."""
+    rows = reliable_checkpoint(model_rows(postings, skills, strict))
+    return holdout_report(rows, predict_pay(rows))
 
 
 def _holdout_error(predictions: DataFrame) -> DataFrame:
@@ -178,8 +185,12 @@ def salary_prediction_features(postings: DataFrame, skills: DataFrame, companies
 
 
 def run_salary_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the pay model; its holdout error and that of the median baseline go to the log."""
     layers = Layers(spark, root)
-    return salary_predictions(layers.silver("job_postings"), layers.silver("job_skills"))
+    rows = reliable_checkpoint(model_rows(layers.silver("job_postings"), layers.silver("job_skills")))
+    predictions = reliable_checkpoint(predict_pay(rows))
+    log.info("pay model: %s", holdout_report(rows, predictions).first().asDict())
+    return predictions
 
 
 def run_salary_model_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,15 +3,15 @@ families and skill suggestions."""
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.functions.casts import to_integer
 from jobmarket.functions.text import fold_text, words
 from jobmarket.operators.minhash import near_duplicate_pairs
-from jobmarket.operators.relational import top_k_per_group
 from jobmarket.plans.layers import Layers
 from jobmarket.session import reliable_checkpoint
 
@@ -33,13 +33,19 @@ TITLE_MODIFIERS = [
 ]
 
 
+# Words that name no role by themselves.
+FUNCTION_WORDS = ["of", "and", "for", "the", "to", "in", "at", "with", "a", "an", "&"]
+
+
 def title_family(title_key) -> F.Column:
-    """Role family of a folded title: the text before the first ' - ', '(' , ',' or '/',
-    with seniority, grade and contract words removed."""
-    head = F.regexp_replace(title_key, r"\s*(?: - |[(,/|]).*$", "")
-    tokens = F.split(F.regexp_replace(head, r"[^\p{L}\p{N}&+# ]", " "), " +")
-    core = F.filter(tokens, lambda w: (w != "") & ~w.isin(TITLE_MODIFIERS))
-    return F.when(F.size(core) > 0, F.array_join(core, " ")).otherwise(F.trim(head))
+    """Role family of a folded title: the text before the first ' - ', ',' or '/' and outside brackets, with
+    seniority, grade and contract words removed.  A title of nothing else ('chief of staff') keeps them."""
+    open_text = F.trim(F.regexp_replace(title_key, r"\([^)]*\)|\[[^\]]*\]", " "))
+    head = F.regexp_replace(open_text, r"(?<=[\p{L}\p{N}])\s*(?: - |[(,/|]).*$", "")
+    tokens = F.filter(F.split(F.regexp_replace(head, r"[^\p{L}\p{N}&+# ]", " "), " +"), lambda w: w != "")
+    core = F.filter(tokens, lambda w: ~w.isin(TITLE_MODIFIERS))
+    named = F.exists(core, lambda w: ~w.isin(FUNCTION_WORDS))
+    return F.when(named, F.regexp_replace(F.array_join(core, " "), f"^(?:(?:{'|'.join(FUNCTION_WORDS)}) )+", "")).when(F.size(tokens) > 0, F.array_join(tokens, " ")).otherwise(title_key)
 
 
 def title_clusters(postings: DataFrame) -> DataFrame:
@@ -70,73 +76,62 @@ def title_family_pay(postings: DataFrame) -> DataFrame:
     )
 
 
-def _word_skill_weights(job_words: DataFrame, listed: DataFrame, min_support: int, min_lift: float = 1.0) -> DataFrame:
-    """Log-lift of each skill among labelled postings containing a word, kept when the
-    lift exceeds ``min_lift``."""
-    labelled = job_words.join(listed.select("job_key").distinct(), "job_key")
-    n_jobs = labelled.select("job_key").distinct().count()
-    word_df = labelled.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")).where(F.col("n_word") >= min_support)
-    skill_n = listed.groupBy("skill_abr").agg(F.count(F.lit(1)).alias("n_skill"))
-    co = labelled.join(word_df.select("word"), "word").join(listed, "job_key").groupBy("word", "skill_abr").agg(
-        F.count(F.lit(1)).alias("n_both")
-    )
-    lift = (F.col("n_both") * F.lit(float(max(n_jobs, 1)))) / (F.col("n_word") * F.col("n_skill"))
-    return co.join(word_df, "word").join(skill_n, "skill_abr").select("word", "skill_abr", F.log(lift).alias("wt")).where(
-        F.col("wt") > math.log(min_lift)
+def _word_features(postings: DataFrame, strict: bool) -> DataFrame:
+    """``job_key, features`` per posting: its title words, and how often each description word occurs as a
+    share of the whole, all hashed."""
+    texts = postings.where(F.col("job_id").isNotNull()).select(
+        to_integer("job_id", strict).alias("job_key"),
+        F.coalesce(words(F.col("title")), F.array().cast("array<string>")).alias("title_words"),
+        F.coalesce(words(F.col("description")), F.array().cast("array<string>")).alias("text_words"),
     )
-
-
-def skill_tagging(
-    postings: DataFrame, skills: DataFrame, k: int = 3, min_support: int = 5, strict: bool = True,
-    description_weight: float = 50.0,
-) -> DataFrame:
+    stages = [
+        HashingTF(inputCol="title_words", outputCol="title_tf", numFeatures=1 << 14, binary=True),
+        HashingTF(inputCol="text_words", outputCol="text_counts", numFeatures=1 << 14),
+        Normalizer(inputCol="text_counts", outputCol="text_tf"),
+        VectorAssembler(inputCols=["title_tf", "text_tf"], outputCol="features"),
+    ]
+    for stage in stages:
+        texts = stage.transform(texts)
+    return texts.select("job_key", "features")
+
+
+def skill_tagging(postings: DataFrame, skills: DataFrame, k: int = 3, strict: bool = True) -> DataFrame:
     """Suggest up to ``k`` skill codes per cleaned posting from its title and description.
 
-    Word-skill weights are learned from postings that list skills, separately
-    for title words and description words: the log-lift of a skill among
-    postings containing the word over its base rate, for words seen in at
-    least ``min_support`` such postings.  A posting's score for a skill is
-    the sum of its title words' weights plus ``description_weight`` times the
-    mean weight of its description words (a mean, so long descriptions do not
-    drown the title).  The top ``k`` skills per posting are suggested, with a
-    flag telling whether the posting already lists that skill.  On held-out
-    postings about 30% of top suggestions are among the posting's skills,
-    against 19% for always suggesting the most common code; titles carry most
-    of the signal.
+    A multinomial logistic regression learns from the postings that list
+    skills, one training row per listed skill, which codes go with which
+    words.  No word is left out: words are hashed into a fixed number of
+    features.  ``score`` is the probability of the code; only codes that the
+    words make likelier than they are among all training rows are suggested.
+    ``already_listed`` tells whether the posting lists the code.  If postings
+    repeat a job id, one of them decides.  With fewer than two codes to tell
+    apart nothing is suggested.
     """
-    base = postings.where(F.col("job_id").isNotNull()).select(
-        to_integer("job_id", strict).alias("job_key"),
-        F.array_distinct(F.coalesce(words(F.col("title")), F.array().cast("array<string>"))).alias("tw"),
-        F.array_distinct(F.coalesce(words(F.col("description")), F.array().cast("array<string>"))).alias("dw"),
-    )
-    # Each word table feeds its weights, its scores and (descriptions) the lengths:
-    # materialize it once in the checkpoint folder instead of splitting texts three times.
-    title_words = reliable_checkpoint(base.select("job_key", F.explode("tw").alias("word")).distinct())
-    desc_words = reliable_checkpoint(base.select("job_key", F.explode("dw").alias("word")).distinct())
+    jobs = reliable_checkpoint(_word_features(postings, strict))
     listed = skills.where(F.col("job_id").isNotNull() & F.col("skill_abr").isNotNull()).select(
         to_integer("job_id", strict).alias("job_key"), "skill_abr"
     ).distinct()
-    title_scores = title_words.join(_word_skill_weights(title_words, listed, min_support), "word").groupBy(
-        "job_key", "skill_abr"
-    ).agg(F.sum("wt").alias("t"))
-    desc_len = desc_words.groupBy("job_key").agg(F.count(F.lit(1)).alias("n_words"))
-    # Description words are many and individually weak: only clearly associated ones
-    # (twice the base rate, seen in 4x the support) are kept, which bounds the join.
-    desc_weights = _word_skill_weights(desc_words, listed, 4 * min_support, min_lift=2.0)
-    desc_scores = desc_words.join(desc_weights, "word").groupBy(
-        "job_key", "skill_abr"
-    ).agg(F.sum("wt").alias("d")).join(desc_len, "job_key").select(
-        "job_key", "skill_abr", (F.col("d") / F.col("n_words")).alias("d")
-    )
-    scores = title_scores.join(desc_scores, ["job_key", "skill_abr"], "full").select(
-        "job_key", "skill_abr",
-        (F.coalesce("t", F.lit(0.0)) + F.lit(description_weight) * F.coalesce("d", F.lit(0.0))).alias("score"),
-    )
-    ranked = top_k_per_group(scores, ["job_key"], [F.col("score").desc(), F.col("skill_abr").asc()], k)
-    flagged = ranked.join(listed.withColumn("listed", F.lit(True)), ["job_key", "skill_abr"], "left")
-    return flagged.select(
-        F.col("job_key").alias("job_id"), "skill_abr", "score", "rank",
-        F.coalesce("listed", F.lit(False)).alias("already_listed"),
+    train = reliable_checkpoint(jobs.join(listed, "job_key"))
+    # One row per skill code.
+    shares = {r["skill_abr"]: r["count"] for r in train.groupBy("skill_abr").count().collect()}
+    if len(shares) < 2:
+        return jobs.sparkSession.createDataFrame(
+            [], "job_id long, skill_abr string, score double, rank int, already_listed boolean")
+    codes, total = sorted(shares), sum(shares.values())
+    numbered = train.withColumn("label", (F.array_position(F.lit(codes), F.col("skill_abr")) - 1).cast("double"))
+    # Unscaled features keep rare words from outweighing the others.
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=30, standardization=False).fit(numbered)
+    chances = model.transform(jobs).select("job_key", vector_to_array("probability").alias("p"))
+    chances = chances.groupBy("job_key").agg(F.max("p").alias("p"))
+    usual = F.lit([shares[c] / total for c in codes])
+    scored = F.transform("p", lambda p, i: F.when(p > F.get(usual, i), F.struct((-p).alias("minus"), F.get(F.lit(codes), i).alias("code"))))
+    best = F.slice(F.sort_array(F.array_compact(scored)), 1, k)
+    own = listed.groupBy("job_key").agg(F.collect_set("skill_abr").alias("own"))
+    ranked = chances.select("job_key", best.alias("best")).join(own, "job_key", "left").select(
+        "job_key", "own", F.posexplode("best").alias("at", "b"))
+    return ranked.select(
+        F.col("job_key").alias("job_id"), F.col("b.code").alias("skill_abr"), (-F.col("b.minus")).alias("score"),
+        (F.col("at") + 1).alias("rank"), F.coalesce(F.array_contains("own", F.col("b.code")), F.lit(False)).alias("already_listed"),
     )
 
 
@@ -145,8 +140,7 @@ def skill_tagging_quality(postings: DataFrame, skills: DataFrame, k: int = 3, ho
     """Held-out precision of ``skill_tagging``.
 
     Postings whose job id is divisible by ``holdout_mod`` are held out: their
-    listed skills are hidden while word-skill weights are learned from the
-    other postings, and their suggestions are then checked against the skills
+    listed skills are hidden while the model learns from the other postings, and their suggestions are then checked against the skills
     they list.  One row: held-out postings (those listing a skill), how many
     got a suggestion, the share of top suggestions that are listed (among
     postings with a suggestion, and among all held-out postings), the share of

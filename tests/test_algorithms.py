@@ -243,6 +243,14 @@ def test_title_families_fold_seniority(spark):
     assert fam["chef"] == "chef"
 
 
+def test_title_families_keep_a_role(spark):
+    titles = {"(Remote) Registered Nurse": "registered nurse", "(Night) Cook": "cook", "Chief of Staff": "chief of staff",
+              "Cook (Night": "cook", "Head of Sales, EMEA": "sales", "(Remote)": "(remote)", "- Senior -": "senior"}
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    fam = {r.title_key: r.family for r in text_mining.title_clusters(df).collect()}
+    assert fam == {t.lower(): f for t, f in titles.items()}
+
+
 def test_skill_tagging_ranks_are_dense_and_bounded(spark):
     root = data_dir("sf0.01")
     tags = text_mining.run_skill_tagging(spark, root)
@@ -273,6 +281,16 @@ def test_skill_tagging_quality_on_known_postings(spark):
     assert r.baseline_code == "NUR" and r.baseline_precision == 0.5
 
 
+def test_skill_suggestions_need_two_codes_and_survive_repeated_postings(spark):
+    postings = spark.createDataFrame([("1", "Nurse", None), ("1", "Night Nurse", "x"), ("2", None, None), ("3", "Cook", "")],
+                                     "job_id string, title string, description string")
+    skills = lambda *rows: spark.createDataFrame(rows, "job_id string, skill_abr string")
+    assert text_mining.skill_tagging(postings, skills(("1", "NUR"), ("3", "NUR"))).count() == 0
+    tags = text_mining.skill_tagging(postings, skills(("1", "NUR"), ("3", "FOOD"))).collect()
+    assert {(r.job_id, r.skill_abr) for r in tags if r["rank"] == 1 and r.already_listed} == {(1, "NUR"), (3, "FOOD")}
+    assert len({(r.job_id, r["rank"]) for r in tags}) == len(tags)
+
+
 def test_skill_tagging_quality_report_at_scale(spark):
     r = text_mining.run_skill_tagging_quality(spark, data_dir("sf0.1")).first()
     assert 0 < r.jobs_with_suggestion <= r.held_out_jobs
