@@ -129,10 +129,11 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, least_gain: float = 1
         found = found.select(*GROUP, F.struct(*[c for c in found.columns if c not in GROUP]).alias("at"),
                              sum((2 * F.log(f"l{i}{i}") for i in range(D)), F.lit(0.0)).alias("determinant"))
         # Of each group's estimates the one with the lowest determinant stays.
-        tried = found if groups is None else groups.select(*found.columns).unionByName(found)
-        fallen = F.lit(math.inf) if groups is None else F.max("determinant") - F.min("determinant")
+        found = found.withColumn("before", F.lit(math.inf if groups is None else None).cast("double"))
+        tried = found if groups is None else groups.withColumn("before", F.col("determinant")).select(*found.columns).unionByName(found)
         groups = reliable_checkpoint(tried.groupBy(*GROUP).agg(
-            F.min_by("at", "determinant").alias("at"), F.min("determinant").alias("determinant"), fallen.alias("gain")))
+            F.min_by("at", "determinant").alias("at"), F.min("determinant").alias("determinant"),
+            (F.max("before") - F.min("determinant")).alias("gain")))
         gain = groups.agg(F.max("gain")).first()[0] or 0.0
         near = _distance(rows, groups.select(*GROUP, "at.*"))
     middle = near.groupBy(*GROUP).agg((F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
