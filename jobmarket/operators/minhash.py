@@ -78,27 +78,31 @@ def near_duplicate_pairs(
 ) -> DataFrame:
     """Pairs (id_a < id_b) of different ids whose texts have shingle Jaccard >= threshold,
     with the highest similarity over their texts."""
-    base = docs.select(id_col, text_col).where(F.col(text_col).isNotNull()).distinct()
-    base = base.withColumn("_h", F.sha2(text_col, 256))
-    texts = base.groupBy("_h").agg(F.first(text_col).alias("_t"))
-    texts = texts.select("_h", words(F.col("_t")).alias("_w")).where(F.size("_w") >= min_words)
-    texts = reliable_checkpoint(texts.select(
-        "_h", F.array_distinct(F.transform(shingles(F.col("_w")), lambda x: F.xxhash64(x))).alias("_sh")
-    ))
-    ids = base.select(id_col, "_h").distinct().join(texts.select("_h"), "_h")
-    band_keys = _band_keys_udf(bands, rows)
-    keyed = texts.select("_h", F.posexplode(band_keys(F.col("_sh"))).alias("band", "bucket"))
-    a = keyed.select(F.col("_h").alias("ha"), "band", "bucket")
-    b = keyed.select(F.col("_h").alias("hb"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).where(F.col("ha") < F.col("hb")).select("ha", "hb").distinct()
-    sa = texts.select(F.col("_h").alias("ha"), F.col("_sh").alias("sa"))
-    sb = texts.select(F.col("_h").alias("hb"), F.col("_sh").alias("sb"))
+    base = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("_t"), F.unhex(F.sha2(text_col, 256)).alias("_h"))
+    hashes = F.array_distinct(F.transform(shingles(F.col("_w")), lambda x: F.xxhash64(x)))
+    # Texts and shingles stay where they are read; only digests and band keys are stored and dealt out.
+    split = base.select(id_col, "_h", words(F.col("_t")).alias("_w")).where(F.size("_w") >= min_words)
+    docs_keys = reliable_checkpoint(split.select(id_col, "_h", _band_keys_udf(bands, rows)(hashes).alias("_keys")))
+    texts = docs_keys.groupBy("_h").agg(F.first("_keys").alias("_keys"))
+    texts = reliable_checkpoint(texts.select("_h", "_keys", F.monotonically_increasing_id().alias("_n")))
+    keyed = texts.select("_n", F.posexplode("_keys").alias("band", "bucket"))
+    a = keyed.select(F.col("_n").alias("ha"), "band", "bucket")
+    b = keyed.select(F.col("_n").alias("hb"), "band", "bucket")
+    cands = a.hint("merge").join(b, ["band", "bucket"]).where(F.col("ha") < F.col("hb")).select("ha", "hb").distinct()
+    cands = reliable_checkpoint(cands)
+    # Only the candidates' texts are read again, for their shingles.
+    needed = cands.select(F.col("ha").alias("_n")).union(cands.select("hb")).distinct().join(texts.select("_n", "_h"), "_n")
+    again = base.select("_h", "_t").join(needed, "_h").groupBy("_n").agg(F.first("_t").alias("_t"))
+    sets = reliable_checkpoint(again.select("_n", words(F.col("_t")).alias("_w")).select("_n", hashes.alias("_sh")))
+    sa = sets.select(F.col("_n").alias("ha"), F.col("_sh").alias("sa"))
+    sb = sets.select(F.col("_n").alias("hb"), F.col("_sh").alias("sb"))
     scored = cands.join(sa, "ha").join(sb, "hb").select(
         "ha", "hb",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
-    ia = ids.select(F.col(id_col).alias("ia"), F.col("_h").alias("ha"))
-    ib = ids.select(F.col(id_col).alias("ib"), F.col("_h").alias("hb"))
+    ids = docs_keys.select(id_col, "_h").distinct().join(texts.select("_h", "_n"), "_h")
+    ia = ids.select(F.col(id_col).alias("ia"), F.col("_n").alias("ha"))
+    ib = ids.select(F.col(id_col).alias("ib"), F.col("_n").alias("hb"))
     across = scored.join(ia, "ha").join(ib, "hb").select("ia", "ib", "similarity")
     same = ia.join(ib, F.col("ha") == F.col("hb")).where(F.col("ia") != F.col("ib")).select(
         "ia", "ib", F.lit(1.0).alias("similarity")
