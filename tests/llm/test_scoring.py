@@ -137,6 +137,24 @@ def test_made_up_findings_teach_keys_and_harmless_strings(spark):
     assert share(lambda: f"https://www.{rng.choice(PLAIN)}.org/{rng.choice(PLAIN)}/{rng.choice(PLAIN)}-{digits(4)}") <= 0.05
 
 
+def test_every_finding_teaches_in_parts(spark, monkeypatch):
+    # Made-up keys of one odd form that only this table has: letters and digits in turn, with a dot after each four.
+    rng = random.Random(14)
+    odd = lambda: ".".join("".join(rng.choice("qxz") + rng.choice("789") for _ in range(2)) for _ in range(6))
+    name = lambda: "".join(rng.choice(["anna", "river", "stone"]) for _ in range(5)) + str(rng.randrange(10**6))
+    texts = [f"see token={odd()} there" for _ in range(1500)] + [f"see {name()}@example.org there" for _ in range(1500)]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in enumerate(texts)], DOCS).repartition(3)
+    dealt = []
+    average = secrets._average_state
+    monkeypatch.setattr(secrets, "_average_state", lambda parts, *rest: (dealt.append(parts), average(parts, *rest))[1])
+    model = secrets.fit_secrets(docs, part=2500)
+    own = {(w, s, f) for w, s, f in zip(*secrets.label_candidates(texts)) if f % 5}
+    assert own <= {(bytes(r.window), r.secret, r.finding) for r in dealt[0].collect()}
+    assert dealt[0].select("part").distinct().count() > 2
+    learned = lambda make: sum(bool(s) for s in model.spans([f"see {make()} there" for _ in range(200)]))
+    assert learned(odd) >= 180 and learned(lambda: f"{name()}@example.org") <= 10
+
+
 def test_a_key_at_the_end_of_a_long_run_is_found():
     class Capitals:
         """Stands in for a trained network: only windows with a capital K score high."""
