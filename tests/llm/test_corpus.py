@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobmarket.llm.lines import drop_repeated_lines
+from jobmarket.llm.lines import drop_repeated_lines, find_lines, shared_buckets
 from jobmarket.llm.neighbours import nearest_neighbours
 from jobmarket.llm.packing import pack_documents, plan_sequences
 from jobmarket.llm.sharding import assign_shards
@@ -76,6 +76,16 @@ def test_lines_with_a_few_other_words_are_found(spark):
     assert similar > 100 and 0.98 * similar <= dropped <= similar
 
 
+def test_only_buckets_of_several_lines_are_kept(spark):
+    texts = ["some quite different words stand here", "alpha bravo charlie delta echo foxtrot", "alpha bravo charlie delta echo foxtrot",
+             "alpha bravo charlie delta echo hotels"]
+    found = find_lines(spark.createDataFrame(list(enumerate(texts)), "row long, text string"))
+    shared = shared_buckets(found).join(found.select("line", "row"), "line")
+    assert {r.row for r in shared.collect()} == {1, 2, 3}
+    # Five of the six words are common to both lines, and three of them make a bucket.
+    assert shared.select("bucket").distinct().count() == 10
+
+
 def test_long_lines_may_differ_as_much_as_short_ones(spark):
     rng = random.Random(7)
     line = [f"word{rng.randrange(10**6)}" for _ in range(900)]
