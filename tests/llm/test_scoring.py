@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -274,3 +275,16 @@ def test_mix_comes_near_its_targets(spark):
         assert r.n == pytest.approx(r.t, rel=0.1)
     assert repeat_documents(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_weighing_many_passages_needs_little_memory():
+    rng = np.random.default_rng(3)
+    starts = np.arange(0, 4_000_000, 100)
+    bags = toxicity.Passages(rng.integers(0, toxicity.BUCKETS, 4_000_000).astype(np.uint16), starts, starts // 1000)
+    weights = rng.normal(size=toxicity.BUCKETS).astype(np.float32)
+    tracemalloc.start()
+    means = bags.means(weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * bags.buckets.nbytes
+    assert np.allclose(means, weights[bags.buckets].reshape(-1, 100).mean(1), atol=1e-5)
