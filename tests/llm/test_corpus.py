@@ -76,6 +76,16 @@ def test_lines_with_a_few_other_words_are_found(spark):
     assert similar > 100 and 0.98 * similar <= dropped <= similar
 
 
+def test_similar_lines_are_found_among_many_with_the_same_long_words(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    shared, rows = [word(16) for _ in range(3)], []
+    for _ in range(20):
+        long, short = [word(12) for _ in range(3)], [word(5) for _ in range(20)]
+        rows += [(len(rows) + i, " ".join([*shared, *[w + end for w in long], *short]), None) for i, end in enumerate("xy")]
+    assert drop_repeated_lines(spark.createDataFrame(rows, DOCS)).agg(F.sum("dropped_lines")).first()[0] == 20
+
+
 def test_only_buckets_of_several_lines_are_kept(spark):
     texts = ["some quite different words stand here", "alpha bravo charlie delta echo foxtrot", "alpha bravo charlie delta echo foxtrot",
              "alpha bravo charlie delta echo hotels"]
