@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -16,6 +18,7 @@ from jobmarket.llm.neighbours import nearest_neighbours
 from jobmarket.llm.packing import pack_documents, plan_sequences
 from jobmarket.llm.sharding import assign_shards
 from jobmarket.llm.simhash import bucket_links, fingerprint, group_near_duplicates, keep_one_per_group
+from jobmarket.llm.tokens import LONG, encoder
 
 DOCS = "doc_id long, text string, shard string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -197,3 +200,17 @@ def test_neighbours_match_brute_force(spark):
         cosine = (vectors @ vectors[q] / norms / norms[q]).round(12)
         assert got[q] == [i for i in np.lexsort((np.arange(400), -cosine)).tolist() if i != q][:5]
     assert set(got) == set(range(0, 400, 20))
+
+
+def test_the_tokenizer_takes_little_memory_before_its_first_text():
+    pages = "int(open('/proc/self/statm').read().split()[1])"
+    code = f"import regex, tiktoken, tokenizers; before = {pages}; import jobmarket.llm.tokens; print({pages} - before)"
+    grown = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(grown.stdout) * os.sysconf("SC_PAGE_SIZE") < 30 << 20
+
+
+def test_very_long_runs_are_encoded_like_the_tokenizer_does():
+    encode, whole = encoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for run in ("a", "7", "-", " ", "\n"):
+        for text in (f"so {run * LONG} ends", f"so {run * (LONG - 1)} ends"):
+            assert list(encode(text)) == whole.encode(text, add_special_tokens=False).ids
